@@ -98,9 +98,17 @@ def scd2_merge(history: DataFrame, payments: DataFrame, tiers: DataFrame, day: s
     History rows starting on ``day`` are replaced by the day's versions, so a
     rerun or a late re-merge of the day gives the same table.
     """
-    start = F.lit(_date_of(day))
-    kept = history.select(*schemas.HISTORY_COLUMNS).filter(~F.col("start_time").eqNullSafe(start))
-    merged = kept.unionByName(day_versions(payments, reduce_tiers(tiers), day))
+    return scd2_merge_days(history, payments, tiers, [day])
+
+
+def scd2_merge_days(history: DataFrame, payments: DataFrame, tiers: DataFrame, days) -> DataFrame:
+    """Merge several days at once; equal to merging them one after another."""
+    days = sorted(set(days))
+    starts = [_date_of(d) for d in days]
+    kept = history.select(*schemas.HISTORY_COLUMNS).filter(
+        F.col("start_time").isNull() | ~F.col("start_time").isin(*starts))
+    batch = payments.filter(F.col("time").isin(*days))
+    merged = kept.unionByName(day_versions(batch, reduce_tiers(tiers)))
     return close_versions(merged, KEYS)
 
 
