@@ -120,7 +120,8 @@ def scd2_replay(history: DataFrame, payments: DataFrame, tiers: DataFrame) -> Da
     and versions are closed once at the end.
     """
     days = payments.select(MF.load_day("time").alias("start_time")).distinct()
-    kept = history.select(*schemas.HISTORY_COLUMNS).join(days, ["start_time"], "left_anti")
+    kept = history.select(*schemas.HISTORY_COLUMNS).join(days, ["start_time"], "left_anti") \
+        .select(*schemas.HISTORY_COLUMNS)
     merged = kept.unionByName(day_versions(payments, reduce_tiers(tiers)))
     return close_versions(merged, KEYS)
 
