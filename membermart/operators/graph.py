@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from membermart.session import checkpoint_root
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
                          ident: str = "ident", max_rounds: int = 100) -> DataFrame:
@@ -20,6 +22,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     to the session's checkpoint folder, which keeps the plan short and lets a
     lost executor recompute from the last round rather than from the start.
     """
+    checkpoint_root(edges.sparkSession)
     edges = edges.select(F.col(node).alias("_node"), F.col(ident).alias("_ident")).distinct()
     edges = edges.checkpoint()
     labels = nodes.select(F.col(node).alias("_node")).distinct() \

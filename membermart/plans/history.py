@@ -139,7 +139,11 @@ def import_history(spark: SparkSession, source_dir: str, wh: Warehouse) -> DataF
     return wh.read(spark, "history")
 
 
-def _loaded_facts(spark: SparkSession, source_dir: str, wh: Warehouse):
+def _loaded_facts(spark: SparkSession, source_dir: str, wh: Warehouse, write: bool = False):
+    """Loaded payments and tiers: written to ``wh`` and read back (so each day's
+    filter prunes partitions), or computed by the load rules without writing."""
+    if not write:
+        return loads.loaded(spark, source_dir, "payment"), loads.loaded(spark, source_dir, "vip_level")
     loads.run_load(spark, source_dir, wh, "payment")
     loads.run_load(spark, source_dir, wh, "vip_level")
     return wh.read(spark, "payment"), wh.read(spark, "vip_level")
@@ -206,7 +210,7 @@ def scd2_replay_job(spark: SparkSession, source_dir: str, wh: Warehouse | None =
     wh = wh or Warehouse.fresh(spark, "scd2-replay")
     if not is_complete(spark, wh.path("history")):
         import_history(spark, source_dir, wh)
-    payments, tiers = _loaded_facts(spark, source_dir, wh)
+    payments, tiers = _loaded_facts(spark, source_dir, wh, write=True)
     return replay_days(spark, wh, payments, tiers, batch_days(payments))
 
 
