@@ -187,21 +187,38 @@ def batch_days(payments: DataFrame) -> list:
     return sorted(r.time for r in payments.select("time").distinct().collect())
 
 
+def _snapshot(wh: Warehouse, job: str, day: str) -> str:
+    return wh.staging_path("history", f"{job}-{day}")
+
+
+def replayed_days(spark: SparkSession, wh: Warehouse, days, job: str = "scd2_replay") -> set:
+    """Days whose merged history snapshot is completely written."""
+    return {d for d in days if is_complete(spark, _snapshot(wh, job, d))}
+
+
 def replay_days(spark: SparkSession, wh: Warehouse, payments: DataFrame, tiers: DataFrame,
                 days, job: str = "scd2_replay") -> DataFrame:
-    """Merge each day into the stored history in order, resumable after a stop.
+    """Merge each day into the history in order, resumable after a stop.
 
-    The history is written after every day and the day is then marked done;
-    a restart skips marked days and resumes from the stored history. A day
-    interrupted during its write resumes from its staged copy.
+    After every day the merged history is written as that day's snapshot,
+    built from the previous day's snapshot; a finished snapshot is the
+    progress record, so a restart skips to the first day without one. The
+    history table is replaced from the last snapshot at the end. Nothing is
+    ever overwritten while it is being read, and each day costs one write.
     """
-    done = finished_days(spark, wh, job)
+    previous = None
     for day in days:
-        if day in done:
-            continue
-        history = wh.read(spark, "history")
-        write_history(spark, wh, scd2_merge(history, payments, tiers, day), f"{job}-{day}")
-        mark_finished(spark, wh, job, day)
+        snap = _snapshot(wh, job, day)
+        if not is_complete(spark, snap):
+            base = wh.read(spark, "history") if previous is None else \
+                spark.read.schema(schemas.HISTORY_SCHEMA).parquet(previous)
+            merged = scd2_merge(base, payments, tiers, day)
+            write_table(merged.select(*schemas.HISTORY_COLUMNS), snap, ("website",), None,
+                        replace="table")
+        previous = snap
+    if previous is not None:
+        last = spark.read.schema(schemas.HISTORY_SCHEMA).parquet(previous)
+        write_table(last, wh.path("history"), ("website",), None, replace="table")
     return wh.read(spark, "history")
 
 

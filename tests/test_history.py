@@ -82,7 +82,7 @@ def test_replay_order_free_and_resumable(spark, sf001):
     resumed = H.replay_days(spark, wh, p, v, days)
     assert spark_rows(resumed)[1] == one_pass
     assert spark_rows(H.replay_days(spark, wh, p, v, days))[1] == one_pass
-    assert H.finished_days(spark, wh, "scd2_replay") == set(days)
+    assert H.replayed_days(spark, wh, days) == set(days)
 
 
 def test_merged_versions_never_overlap(spark, odd):
