@@ -75,8 +75,9 @@ def rewrite_table(spark: SparkSession, df: DataFrame, path: str, staging_path: s
 
     The result is first written whole to ``staging_path``; only then is the
     target replaced from the staged copy. A failure while replacing leaves a
-    full copy in staging, and a rerun that finds a finished staging copy
-    resumes from it instead of recomputing.
+    full copy in staging, and a call that finds a finished staging copy
+    resumes from it instead of recomputing -- so callers give a staging path
+    that is reused only when resuming the same unfinished step.
     """
     if not is_complete(spark, staging_path):
         write_table(df.select(*[f.name for f in schema.fields]), staging_path,
