@@ -168,3 +168,17 @@ def pii_exposure(members: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def pii_exposure_scan_job(spark: SparkSession, src: str) -> DataFrame:
     return pii_exposure(loads.loaded(spark, src, "member"), loads.loaded(spark, src, "wxtype"))
+
+
+# Reference SQL of two checks over the raw feeds (GROUP BY treats nulls as equal).
+DUPLICATE_PAYMENTS_SQL = """
+SELECT uid, dn, paymoney, siteid, vip_id, load_date, count(*) AS copies,
+       count(DISTINCT landed_at) AS deliveries
+FROM payment_feed GROUP BY uid, dn, paymoney, siteid, vip_id, load_date HAVING count(*) > 1
+"""
+
+VIP_TIER_CONFLICTS_SQL = """
+SELECT vip_id, dn, sum(n) AS rows, count(*) AS versions
+FROM (SELECT *, count(*) AS n FROM vip_level_feed GROUP BY ALL) t
+GROUP BY vip_id, dn HAVING count(*) > 1
+"""

@@ -294,3 +294,45 @@ def vip_tier_changes_job(spark: SparkSession, src: str) -> DataFrame:
 
 def payer_cohort_retention_job(spark: SparkSession, src: str) -> DataFrame:
     return payer_cohort_retention(_p(spark, src))
+
+
+# Reference SQL of the simpler reports over the raw feed tables, for checking
+# them with an independent engine.
+_PAYMENTS = f"({loads.LOAD_PAYMENT_SQL})"
+_AMOUNT = "TRY_CAST(paymoney AS DECIMAL(10,4))"
+
+DAILY_REVENUE_BY_WEBSITE_SQL = f"""
+SELECT time, website, count(*) AS payments, count(DISTINCT uid) AS payers,
+       CAST(sum({_AMOUNT}) AS DECIMAL(20,4)) AS revenue,
+       count(*) FILTER (WHERE {_AMOUNT} IS NULL) AS unusable
+FROM {_PAYMENTS} p GROUP BY time, website
+"""
+
+MEMBER_PAYMENT_TOTALS_SQL = f"""
+SELECT uid, website, count(*) AS payments, CAST(sum({_AMOUNT}) AS DECIMAL(20,4)) AS revenue,
+       CAST(strptime(min(time), '%Y%m%d') AS DATE) AS first_day,
+       CAST(strptime(max(time), '%Y%m%d') AS DATE) AS last_day,
+       count(DISTINCT time) AS paying_days
+FROM {_PAYMENTS} p GROUP BY uid, website
+"""
+
+TOP_PAYERS_PER_WEBSITE_SQL = f"""
+SELECT website, rank, uid, revenue FROM (
+  SELECT website, uid, revenue,
+         row_number() OVER (PARTITION BY website ORDER BY revenue DESC, uid ASC) AS rank
+  FROM ({MEMBER_PAYMENT_TOTALS_SQL}) t WHERE revenue IS NOT NULL) r
+WHERE rank <= 10
+"""
+
+REVENUE_BY_VIP_LEVEL_SQL = f"""
+WITH v AS (
+  SELECT vip_id, website, vip_level FROM (
+    SELECT *, row_number() OVER (PARTITION BY vip_id, website ORDER BY
+      vip_level DESC NULLS LAST, start_time DESC NULLS LAST, end_time DESC NULLS LAST,
+      last_modify_time DESC NULLS LAST, max_free DESC NULLS LAST, min_free DESC NULLS LAST,
+      next_level DESC NULLS LAST, operator DESC NULLS LAST) AS rn
+    FROM ({loads.LOAD_VIP_LEVEL_SQL}) x) y WHERE rn = 1)
+SELECT p.website, v.vip_level, count(*) AS payments, CAST(sum({_AMOUNT}) AS DECIMAL(20,4)) AS revenue
+FROM {_PAYMENTS} p LEFT JOIN v ON p.vip_id = v.vip_id AND p.website = v.website
+GROUP BY p.website, v.vip_level
+"""
