@@ -22,7 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from membermart.llm.tables import read_table, scan_texts, strings, written
+from membermart.llm.tables import read_table, scan_texts, strings
+from membermart.session import written
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2

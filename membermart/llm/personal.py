@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from membermart.llm.spans import SPANS, documents_with, listed, of_kinds
-from membermart.llm.tables import read_table, scan_texts, written
+from membermart.llm.tables import read_table, scan_texts
 from membermart.llm.words import ALPHANUMERIC, hash_slices, split_words
+from membermart.session import written
 
 KINDS = ("email", "ip", "card", "phone")
 #: Words on either side of a protected value that may give it away.

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from membermart.llm.tables import read_table, scan_texts, written
+from membermart.llm.tables import read_table, scan_texts
 from membermart.llm.words import split_words
+from membermart.session import written
 
 FOURIER_FEATURES = 160
 KERNEL_WIDTH = 4.0

@@ -10,25 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from membermart.llm.words import text_slices
-from membermart.session import new_work_dir
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write a DataFrame to the shared checkpoint folder and read it back.
-
-    This cuts the lineage: a lost executor costs only the tasks that it ran, and
-    several later steps can read the rows without computing them again.
-    """
-    spark = df.sparkSession
-    path = new_work_dir(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def scan_texts(docs: DataFrame, scan: Callable[[], Callable], schema: str,
                id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Run a vectorised scan over every text.
