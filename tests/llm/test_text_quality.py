@@ -4,7 +4,7 @@ import os
 
 import numpy as np
 
-from membermart.llm import quality
+from membermart.llm import text_quality
 from membermart.llm.tables import read_table
 
 
@@ -13,7 +13,7 @@ def test_isotonic_curve_is_the_nearest():
     for _ in range(50):
         n = rng.integers(1, 8)
         good, weight = rng.integers(0, 4, n) / 3, rng.integers(1, 5, n)
-        _, curve = quality.isotonic_curve(np.arange(n), good, weight)
+        _, curve = text_quality.isotonic_curve(np.arange(n), good, weight)
         # the value at i is the largest over starts a <= i of the smallest mean over ends b >= i
         mean = lambda a, b: np.average(good[a:b + 1], weights=weight[a:b + 1])
         expected = [max(min(mean(a, b) for b in range(i, n)) for a in range(i + 1)) for i in range(n)]
@@ -22,15 +22,15 @@ def test_isotonic_curve_is_the_nearest():
 
 def test_statistics_do_not_depend_on_neighbours():
     texts = [b"One two, two.\nTHREE!", b"", b"x " * 900, "é|é".encode()]
-    joined = quality.text_statistics(b"".join(texts), np.concatenate([[0], np.cumsum([len(t) for t in texts])]))
-    alone = [quality.text_statistics(t, np.array([0, len(t)]))[0] for t in texts]
+    joined = text_quality.text_statistics(b"".join(texts), np.concatenate([[0], np.cumsum([len(t) for t in texts])]))
+    alone = [text_quality.text_statistics(t, np.array([0, len(t)]))[0] for t in texts]
     assert np.allclose(joined, alone)
 
 
 def test_held_out_accuracy(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = read_table(spark, folder, "labels")
-    rows = (quality.score_quality(read_table(spark, folder, "documents"), labels).where("held_out")
+    rows = (text_quality.score_quality(read_table(spark, folder, "documents"), labels).where("held_out")
             .join(labels, "doc_id").select("score", "predicted", "quality").toPandas())
     assert len(rows) > 800
     good, bad = rows.score[rows.quality == 1].to_numpy(), rows.score[rows.quality == 0].to_numpy()
@@ -44,6 +44,6 @@ def test_odd_inputs(spark):
                                  "doc_id long, text string, score double")
     labels = spark.createDataFrame([(1, 1), (1, 0), (2, None), (None, 1)], "doc_id long, quality int")
     for chosen in (labels, labels.limit(0)):
-        rows = quality.score_quality(docs, chosen).collect()
+        rows = text_quality.score_quality(docs, chosen).collect()
         assert len(rows) == 4 and all(0 <= r.score <= 1 for r in rows)
-    assert quality.score_quality(docs.limit(0), labels).collect() == []
+    assert text_quality.score_quality(docs.limit(0), labels).collect() == []
