@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from membermart.llm.tables import read_table, scan_texts
+from membermart.llm.tables import read_table, scanned
 from membermart.llm.words import ALPHANUMERIC, Words, mix, split_words
 
 WINDOW_WORDS = 13
@@ -133,16 +133,15 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_W
                         found[d] |= names
                 n = range(len(ids))
                 cuts = offsets.tolist()
-                return {"doc_id": ids, "n_words": pa.array(np.diff(words.first)),
+                return {"n_words": pa.array(np.diff(words.first)),
                         "hit_words": pa.array([sorted(places.get(d, ())) for d in n], pa.list_(pa.int32())),
                         "items": pa.array([sorted(found.get(d, ())) for d in n], pa.list_(pa.string())),
                         "digest": pa.array([xxhash.xxh3_64_intdigest(text[cuts[d]:cuts[d + 1]]) >> 1
                                             if passes > 1 else 0 for d in n], pa.int64())}
             return one
 
-        id_type = docs.schema[id_col].dataType.simpleString()
-        return scan_texts(docs, scan, f"doc_id {id_type}, n_words long, hit_words array<int>, "
-                          "items array<string>, digest long", id_col, text_col)
+        found = scanned(F.col(text_col), scan, "n_words long, hit_words array<int>, items array<string>, digest long")
+        return docs.select(F.col(id_col).alias("doc_id"), found.alias("found")).select("doc_id", "found.*")
 
     found = one_pass(0)
     if passes > 1:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from membermart.llm.tables import read_table, scan_texts
+from membermart.llm.tables import read_table, scanned
 
 #: Bounds of the training sample, for each language.
 SAMPLE_DOCUMENTS = 96
@@ -180,13 +180,13 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
             second = ranked[1] if len(ranked) > 1 else np.full(len(ids), np.inf)
             saved = np.where(known, 1 - ranked[0] / np.maximum(second, 1), 0.0)
             best = np.where(known, np.argmin(counts, axis=0), len(names) - 1)
-            return {"doc_id": ids, "lang_pred": pa.array([names[i] for i in best.tolist()], pa.string()),
+            return {"lang_pred": pa.array([names[i] for i in best.tolist()], pa.string()),
                     "score": pa.array(saved)}
         return one
 
     model_langs = list(model.tables)
-    return scan_texts(docs, scan, f"doc_id {docs.schema[id_col].dataType.simpleString()}, lang_pred string, "
-                      "score double", id_col, text_col)
+    found = scanned(F.col(text_col), scan, "lang_pred string, score double")
+    return docs.select(F.col(id_col).alias("doc_id"), found.alias("found")).select("doc_id", "found.*")
 
 
 def held_out(doc_id: str = "doc_id"):

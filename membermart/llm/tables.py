@@ -6,8 +6,9 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from membermart.llm.words import text_slices
 
@@ -38,6 +39,24 @@ def scan_texts(docs: DataFrame, scan: Callable[[], Callable], schema: str,
     return chosen.mapInArrow(run, schema)
 
 
+def scanned(text: Column, scan: Callable[[], Callable], schema: str) -> Column:
+    """A struct column with what such a scan finds in each text, for scans of one row per text.
+
+    Only the text goes through Python; the other columns of a row stay where they are. The
+    column counts as nondeterministic so that a filter on it does not run the scan again.
+    """
+    state = []
+
+    def find(texts: pa.Array) -> pa.Array:
+        if not state:
+            state.append(scan())
+        parts = [pa.StructArray.from_arrays(list(out.values()), names=list(out)) for out in (
+            state[0](pa.nulls(b - a), data, offsets) for a, b, data, offsets in text_slices(texts))]
+        return pa.concat_arrays(parts)
+
+    return arrow_udf(find, f"struct<{schema}>").asNondeterministic()(text)
+
+
 def strings(text: bytes, offsets: np.ndarray) -> list[str]:
     """The documents of a run as Python strings."""
     cuts = offsets.tolist()
