@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from membermart.llm import decontamination, language, near_duplicates, packing, secrets
-from membermart.llm.spans import masked
 from membermart.llm.tables import read_table
 from membermart.session import new_work_dir
 
@@ -45,7 +44,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Replace credentials in the texts by the name of their kind; every document stays."""
-    clean = docs.withColumn("text", masked(F.col("text"), secrets.secret_spans(F.col("text"))))
+    clean = docs.withColumn("text", secrets.without_secrets(F.col("text")))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 

@@ -15,7 +15,7 @@ from bisect import bisect_left
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from membermart.llm.spans import documents_with, listed, of_kinds, span_column
+from membermart.llm.spans import documents_with, listed, masked, of_kinds, span_column
 from membermart.llm.tables import read_table
 
 #: Characters on either side of a part in which its other parts are looked for.
@@ -92,6 +92,11 @@ def secret_spans(text) -> F.Column:
     return span_column(text, _likely, find_spans)
 
 
+def without_secrets(text) -> F.Column:
+    """A text column with every secret replaced by its kind in brackets."""
+    return masked(text, _likely, find_spans)
+
+
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc_id and the spans of secrets for every document; none for null and empty texts."""
     return docs.select(F.col(id_col).alias("doc_id"), secret_spans(F.col(text_col)).alias("spans"))

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -49,20 +50,29 @@ def span_column(text: Column, likely: Callable[[bytes, np.ndarray], Iterable[int
     return spans(text)
 
 
-def masked(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in brackets; overlapping spans become one."""
+def masked(text: Column, likely: Callable[[bytes, np.ndarray], Iterable[int]],
+           find: Callable[[str], list[tuple[str, int, int]]]) -> Column:
+    """The text with each span replaced by its kind in brackets; overlapping spans become one.
+
+    Finds and masks in one go, so that a row passes through Python once. Null stays null.
+    """
     @arrow_udf("string")
-    def mask(texts: pa.Array, found: pa.Array) -> pa.Array:
-        out = []
-        for text, parts in zip(texts.to_pylist(), found.to_pylist()):
-            at, pieces = 0, []
-            for p in sorted(parts or (), key=lambda p: (p["start"], -p["end"])):
-                if p["start"] >= at:
-                    pieces += [text[at:p["start"]], f"[{p['kind']}]"]
-                at = max(at, p["end"])
-            out.append("".join([*pieces, text[at:]]) if pieces else text)
-        return pa.array(out, pa.string())
-    return F.when(F.size(spans) > 0, mask(text, spans)).otherwise(text)
+    def mask(texts: pa.Array) -> pa.Array:
+        changed, places = [], []
+        for first, _, data, offsets in text_slices(texts):
+            for d in sorted(likely(data, offsets)):
+                doc, at, pieces = data[offsets[d]:offsets[d + 1]].decode(), 0, []
+                for kind, start, end in sorted(find(doc), key=lambda s: (s[1], -s[2])):
+                    if start >= at:
+                        pieces += [doc[at:start], f"[{kind}]"]
+                    at = max(at, end)
+                if pieces:
+                    changed.append("".join([*pieces, doc[at:]]))
+                    places.append(first + d)
+        chosen = np.zeros(len(texts), dtype=bool)
+        chosen[places] = True
+        return pc.replace_with_mask(texts, pa.array(chosen), pa.array(changed, texts.type))
+    return mask(text)
 
 
 def listed(spans: Column) -> Column:
