@@ -12,6 +12,7 @@ last finished day when restarted.
 from __future__ import annotations
 
 import datetime
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,10 +127,9 @@ def scd2_replay(history: DataFrame, payments: DataFrame, tiers: DataFrame) -> Da
     return close_versions(merged, KEYS)
 
 
-def write_history(spark: SparkSession, wh: Warehouse, result: DataFrame, tag: str) -> DataFrame:
-    """Replace the stored history with a result that reads it, through a staged copy."""
-    return rewrite_table(spark, result, wh.path("history"), wh.staging_path("history", tag),
-                         schemas.HISTORY_SCHEMA, ("website",), None, replace="table")
+def write_history(spark: SparkSession, wh: Warehouse, result: DataFrame) -> DataFrame:
+    """Replace the stored history with a result that may read it."""
+    return rewrite_table(spark, result, wh.path("history"), schemas.HISTORY_SCHEMA, ("website",))
 
 
 def import_history(spark: SparkSession, source_dir: str, wh: Warehouse) -> DataFrame:
@@ -154,7 +154,7 @@ def history_append_job(spark: SparkSession, source_dir: str, day: str = "2026061
     wh = Warehouse.fresh(spark, "history-append")
     history = import_history(spark, source_dir, wh)
     payments, tiers = _loaded_facts(spark, source_dir, wh)
-    return write_history(spark, wh, history_append(history, payments, tiers, day), f"append-{day}")
+    return write_history(spark, wh, history_append(history, payments, tiers, day))
 
 
 def scd2_merge_job(spark: SparkSession, source_dir: str, day: str = "20260615") -> DataFrame:
@@ -162,7 +162,7 @@ def scd2_merge_job(spark: SparkSession, source_dir: str, day: str = "20260615")
     wh = Warehouse.fresh(spark, "scd2-merge")
     history = import_history(spark, source_dir, wh)
     payments, tiers = _loaded_facts(spark, source_dir, wh)
-    return write_history(spark, wh, scd2_merge(history, payments, tiers, day), f"merge-{day}")
+    return write_history(spark, wh, scd2_merge(history, payments, tiers, day))
 
 
 def _progress_path(wh: Warehouse, job: str) -> str:
@@ -187,13 +187,20 @@ def batch_days(payments: DataFrame) -> list:
     return sorted(r.time for r in payments.select("time").distinct().collect())
 
 
-def _snapshot(wh: Warehouse, job: str, day: str) -> str:
-    return wh.staging_path("history", f"{job}-{day}")
+def _snapshots(wh: Warehouse, job: str, payments: DataFrame, tiers: DataFrame, days) -> dict:
+    """The snapshot folder of each day, named for the rows merged up to that day.
 
-
-def replayed_days(spark: SparkSession, wh: Warehouse, days, job: str = "scd2_replay") -> set:
-    """Days whose merged history snapshot is completely written."""
-    return {d for d in days if is_complete(spark, _snapshot(wh, job, d))}
+    A late row changes the names of its day and all later ones, so their
+    snapshots are made anew; the others are found again.
+    """
+    def mark(df: DataFrame):
+        return F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).alias("mark")
+    seen, out = tiers.agg(mark(tiers)).first()["mark"], {}
+    marks = {r["time"]: r["mark"] for r in payments.groupBy("time").agg(mark(payments)).collect()}
+    for day in days:
+        seen = hashlib.sha256(f"{seen}|{day}|{marks.get(day)}".encode()).hexdigest()[:16]
+        out[day] = wh.staging_path("history", f"{job}-{day}-{seen}")
+    return out
 
 
 def replay_days(spark: SparkSession, wh: Warehouse, payments: DataFrame, tiers: DataFrame,
@@ -207,8 +214,7 @@ def replay_days(spark: SparkSession, wh: Warehouse, payments: DataFrame, tiers:
     ever overwritten while it is being read, and each day costs one write.
     """
     previous = None
-    for day in days:
-        snap = _snapshot(wh, job, day)
+    for day, snap in _snapshots(wh, job, payments, tiers, days).items():
         if not is_complete(spark, snap):
             base = wh.read(spark, "history") if previous is None else \
                 spark.read.schema(schemas.HISTORY_SCHEMA).parquet(previous)
@@ -218,7 +224,7 @@ def replay_days(spark: SparkSession, wh: Warehouse, payments: DataFrame, tiers:
         previous = snap
     if previous is not None:
         last = spark.read.schema(schemas.HISTORY_SCHEMA).parquet(previous)
-        write_table(last, wh.path("history"), ("website",), None, replace="table")
+        write_history(spark, wh, last)
     return wh.read(spark, "history")
 
 

@@ -181,8 +181,8 @@ def reload_payment_day_job(spark: SparkSession, source_dir: str, day: str = "202
 def compact_fact_partitions_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load payments, then rewrite the table with at most two files per partition.
 
-    The rewrite stages a full copy first, so stopping midway loses no
-    partition: a rerun resumes from the staged copy.
+    The rewrite makes a new version of the table, so stopping midway loses
+    no partition.
     """
     from membermart.sources.storage import rewrite_table
     wh = Warehouse.fresh(spark, "compact-payment")
@@ -190,9 +190,7 @@ def compact_fact_partitions_job(spark: SparkSession, source_dir: str) -> DataFra
     good, rejected = load_payment(feeds.payment_feed(spark, source_dir))
     write_table(good.repartition(8), wh.path("payment"), ("time", "website"), None, replace="table")
     table = wh.read(spark, "payment")
-    return rewrite_table(spark, table, wh.path("payment"), wh.staging_path("payment", "compact"),
-                         wh.schema("payment"), ("time", "website"), FACT_FILES,
-                         replace="partitions")
+    return rewrite_table(spark, table, wh.path("payment"), wh.schema("payment"), ("time", "website"), FACT_FILES)
 
 
 def feed_preview_job(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame:

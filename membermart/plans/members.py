@@ -34,18 +34,17 @@ def merge_current(current: DataFrame, updates: DataFrame) -> DataFrame:
     return latest_row_per_key(both, KEYS, first=["time"])
 
 
-def upsert_member_current(spark: SparkSession, wh: Warehouse, updates: DataFrame, tag: str) -> DataFrame:
-    """Merge ``updates`` into the stored current member table (staged rewrite)."""
+def upsert_member_current(spark: SparkSession, wh: Warehouse, updates: DataFrame) -> DataFrame:
+    """Merge ``updates`` into the stored current member table as a new version."""
     merged = merge_current(wh.read(spark, "member_current"), updates)
     return rewrite_table(spark, merged, wh.path("member_current"),
-                         wh.staging_path("member_current", tag), wh.schema("member_current"),
-                         ("website",), None, replace="table")
+                         wh.schema("member_current"), ("website",))
 
 
 def member_current_upsert_job(spark: SparkSession, src: str) -> DataFrame:
     """Merge every loaded member batch into an empty current member table."""
     wh = Warehouse.fresh(spark, "member-current")
-    return upsert_member_current(spark, wh, loads.loaded(spark, src, "member"), "all")
+    return upsert_member_current(spark, wh, loads.loaded(spark, src, "member"))
 
 
 def member_feed_diff(members: DataFrame) -> DataFrame:

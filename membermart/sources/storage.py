@@ -7,11 +7,13 @@ written (``20260601`` stays a string, not an integer).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from membermart.session import path_exists
+from membermart.session import hadoop_path, path_exists
 
 
 def _spread(df: DataFrame, partition_by, files_per_partition: int | None) -> DataFrame:
@@ -33,6 +35,19 @@ def _spread(df: DataFrame, partition_by, files_per_partition: int | None) -> Dat
     return df.repartition(*(cols + [salt]))
 
 
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of the finished versions that rewrites have made of a table, oldest first."""
+    where, store = hadoop_path(spark, f"{path.rstrip('/')}.versions")
+    names = [f.getPath().getName() for f in store.listStatus(where)] if store.exists(where) else []
+    return [n for n in sorted(names) if path_exists(spark, f"{path.rstrip('/')}.versions/{n}/_SUCCESS")]
+
+
+def current_path(spark: SparkSession, path: str) -> str:
+    """The folder that holds a table's rows now: its newest finished version, or the table's own."""
+    done = _versions(spark, path)
+    return f"{path.rstrip('/')}.versions/{done[-1]}" if done else path
+
+
 def write_table(df: DataFrame, path: str, partition_by=(), files_per_partition: int | None = None,
                 replace: str = "table") -> None:
     """Write a table.
@@ -41,6 +56,7 @@ def write_table(df: DataFrame, path: str, partition_by=(), files_per_partition:
     only the partitions present in ``df`` and keeps all others;
     replace="append" adds files.
     """
+    path = current_path(df.sparkSession, path)
     out = _spread(df, list(partition_by), files_per_partition)
     writer = out.write.option("maxRecordsPerFile", 0)
     if replace == "partitions":
@@ -58,6 +74,7 @@ def write_table(df: DataFrame, path: str, partition_by=(), files_per_partition:
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a table with its declared schema; a missing table reads as empty."""
+    path = current_path(spark, path)
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
@@ -65,32 +82,28 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a folder holds a finished write (its commit marker exists)."""
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return path_exists(spark, f"{current_path(spark, path).rstrip('/')}/_SUCCESS")
 
 
-def rewrite_table(spark: SparkSession, df: DataFrame, path: str, staging_path: str,
-                  schema: T.StructType, partition_by=(), files_per_partition: int | None = None,
-                  replace: str = "table") -> DataFrame:
-    """Overwrite a table with a result that may read the same table.
+def rewrite_table(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType, partition_by=(),
+                  files_per_partition: int | None = None) -> DataFrame:
+    """Replace a table by a result that may read the same table.
 
-    The result is first written whole to ``staging_path``; only then is the
-    target replaced from the staged copy. A failure while replacing leaves a
-    full copy in staging, and a call that finds a finished staging copy
-    resumes from it instead of recomputing -- so callers give a staging path
-    that is reused only when resuming the same unfinished step.
+    The result goes to a folder of its own beside the table. It becomes the table in one
+    step, when its write is finished; a write that stops midway is never read, and the
+    table stays as it was. Older versions are kept; removing them is left to the operator.
     """
-    if not is_complete(spark, staging_path):
-        write_table(df.select(*[f.name for f in schema.fields]), staging_path,
-                    partition_by, files_per_partition=None, replace="table")
-    staged = spark.read.schema(schema).parquet(staging_path)
-    write_table(staged, path, partition_by, files_per_partition, replace=replace)
+    done = _versions(spark, path)
+    number = int(done[-1].partition("-")[0]) + 1 if done else 1
+    version = f"{path.rstrip('/')}.versions/{number:08d}-{uuid.uuid4().hex[:8]}"
+    write_table(df.select(*[f.name for f in schema.fields]), version, partition_by, files_per_partition)
     return read_table(spark, path, schema)
 
 
 def partition_file_counts(spark: SparkSession, path: str) -> DataFrame:
     """Number of data files in each partition folder of a table."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true") \
-        .option("pathGlobFilter", "*.parquet").load(path).select("path")
+        .option("pathGlobFilter", "*.parquet").load(current_path(spark, path)).select("path")
     folder = F.regexp_replace(F.col("path"), "/[^/]+$", "")
     return files.groupBy(folder.alias("partition")).agg(F.count(F.lit(1)).alias("files"))
 

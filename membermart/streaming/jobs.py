@@ -161,7 +161,7 @@ def stream_member_current(spark: SparkSession, folders: StreamFolders, wh: Wareh
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         good, _ = loads.load_member(batch)
-        upsert_member_current(spark, wh, good, f"batch-{batch_id}")
+        upsert_member_current(spark, wh, good)
 
     _foreach_batch(landed(spark, folders, MEMBER_FEED_SCHEMA), folders, "member_current", merge)
     return wh.read(spark, "member_current").select(*schemas.MEMBER_COLUMNS)
@@ -186,7 +186,7 @@ def stream_history_merge(spark: SparkSession, folders: StreamFolders, wh: Wareho
             write_table(good, rows_path, ("time", "batch_id"), None, replace="partitions")
             rows = spark.read.schema(rows_schema).parquet(rows_path).filter(F.col("time").isin(*days))
             merged = H.scd2_merge_days(wh.read(spark, "history"), rows, wh.read(spark, "vip_level"), days)
-            H.write_history(spark, wh, merged, f"stream-{batch_id}")
+            H.write_history(spark, wh, merged)
         good.unpersist()
 
     _foreach_batch(landed(spark, folders, PAYMENT_FEED_SCHEMA), folders, "history_merge", merge)

@@ -82,7 +82,10 @@ def test_replay_order_free_and_resumable(spark, sf001):
     resumed = H.replay_days(spark, wh, p, v, days)
     assert spark_rows(resumed)[1] == one_pass
     assert spark_rows(H.replay_days(spark, wh, p, v, days))[1] == one_pass
-    assert H.replayed_days(spark, wh, days) == set(days)
+    late = p.filter(p.time == days[1]).limit(3)
+    with_late = p.unionByName(late)
+    again = H.replay_days(spark, wh, with_late, v, days)
+    assert spark_rows(again)[1] == spark_rows(H.scd2_replay(hist, with_late, v).select(*again.columns))[1]
 
 
 def test_merged_versions_never_overlap(spark, odd):
