@@ -14,6 +14,8 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from membermart.session import written
+
 BLOCK_TOKENS = 4 << 20
 
 
@@ -48,11 +50,14 @@ def document_tokens(files: DataFrame, separator: int, token_bytes: int = 2, bloc
     last = F.greatest(F.ceil(F.floor(F.col("length") / token_bytes) / block_tokens) - 1, F.lit(0))
     blocks = (files.where(F.col("length") >= token_bytes)
               .select("path", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("block"), "length"))
-    found = blocks.repartition("path", "block").mapInArrow(search, "path string, block long, ends array<long>")
+    found = written(blocks.repartition("path", "block").mapInArrow(search, "path string, block long, ends array<long>"), "token-blocks")
     before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    stitched = (found.withColumn("documents", F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)))
-                .withColumn("last_end", F.coalesce(F.max(F.array_max("ends")).over(before), F.lit(-1))))
+    # Only one short row for each block is brought together by file; the ends stay spread out.
+    totals = found.select("path", "block", F.size("ends").alias("n"), F.array_max("ends").alias("last")).select(
+        "path", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("documents"),
+        F.coalesce(F.max("last").over(before), F.lit(-1)).alias("last_end"))
     starts = F.transform(F.concat(F.array("last_end"), "ends"), lambda end: end + 1)
-    return (stitched.withColumn("starts", starts).select("path", "documents", "starts", F.posexplode("ends").alias("i", "end"))
+    stitched = found.hint("merge").join(totals, ["path", "block"]).withColumn("starts", starts)
+    return (stitched.select("path", "documents", "starts", F.posexplode("ends").alias("i", "end"))
             .select("path", (F.col("documents") + F.col("i")).alias("document"), F.col("starts")[F.col("i")].alias("start"),
                     (F.col("end") - F.col("starts")[F.col("i")]).alias("n_tokens")))
