@@ -22,12 +22,24 @@ def read_params(params: DataFrame, column: str = "params") -> DataFrame:
     return params.withColumn("_m", parsed).select("param_id", *cols)
 
 
-def _items(c):
+def items(c):
     """Trimmed comma-separated items of a non-empty text, else null (no constraint)."""
     return F.when(F.col(c).isNotNull() & (F.col(c) != ""),
                   F.transform(F.split(F.col(c), ","), lambda x: F.trim(x)))
 
 
+def _is_valid():
+    return MF.parse_date("start_date").isNotNull() & MF.parse_date("end_date").isNotNull()
+
+
+def matching_days(params: DataFrame) -> DataFrame:
+    """param_id, sites and tiers of each valid set, once for every day of its range."""
+    start, end = MF.parse_date("start_date"), MF.parse_date("end_date")
+    return params.where(_is_valid() & (start <= end)).select(
+        "param_id", items("keywords").alias("sites"), items("category_ids").alias("tiers"),
+        F.explode(F.sequence(start, end)).alias("day"))
+
+
 def filter_by_conditions(params: DataFrame, payments: DataFrame) -> DataFrame:
     """Payments and money matching each saved parameter set.
 
@@ -40,21 +52,15 @@ def filter_by_conditions(params: DataFrame, payments: DataFrame) -> DataFrame:
     so the join is an equi-join over pre-aggregated rows, never a
     cartesian product with payment rows.
     """
-    p = params.select(
-        "param_id",
-        MF.parse_date("start_date").alias("_start"), MF.parse_date("end_date").alias("_end"),
-        _items("keywords").alias("_sites"), _items("category_ids").alias("_tiers"))
-    p = p.withColumn("valid", F.col("_start").isNotNull() & F.col("_end").isNotNull())
-    days = p.filter(F.col("valid") & (F.col("_start") <= F.col("_end"))).select(
-        "param_id", "_sites", "_tiers",
-        F.explode(F.sequence(F.col("_start"), F.col("_end"))).alias("day"))
+    p = params.select("param_id", _is_valid().alias("valid"))
+    days = matching_days(params)
     sums = payments.groupBy("time", "website", "vip_id").agg(
         F.count(F.lit(1)).alias("_n"), F.sum(MF.parse_money("paymoney")).alias("_s")) \
         .withColumn("day", MF.load_day("time"))
-    site_ok = F.col("_sites").isNull() | F.array_contains(F.col("_sites"), F.col("website"))
-    tier_ok = F.col("_tiers").isNull() | F.array_contains(F.col("_tiers"), F.col("vip_id"))
+    site_ok = F.col("sites").isNull() | F.array_contains(F.col("sites"), F.col("website"))
+    tier_ok = F.col("tiers").isNull() | F.array_contains(F.col("tiers"), F.col("vip_id"))
     matched = days.join(sums, "day").filter(site_ok & F.coalesce(tier_ok, F.lit(False)))
     per = matched.groupBy("param_id").agg(F.sum("_n").alias("_n"), F.sum("_s").alias("_s"))
-    return p.select("param_id", "valid").join(per, "param_id", "left").select(
+    return p.join(per, "param_id", "left").select(
         "param_id", "valid", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("payments"),
         F.col("_s").cast("decimal(20,4)").alias("paymoney"))

@@ -17,26 +17,12 @@ def open_version(df: DataFrame, start, start_col: str = "start_time",
 def close_versions(df: DataFrame, keys, start: str = "start_time", end: str = "end_time") -> DataFrame:
     """Set each version's end to the least later start of its key, else 9999-12-31.
 
-    Keys compare null-equal. The next start is computed once per distinct
-    (key, start) with a window over those distinct starts only, then joined
-    back, so repeated rows and keys with many rows at the same start never
-    pile into one window partition; versions with equal starts share an end.
+    Keys compare null-equal, and versions with equal starts share an end. Versions without
+    a start stay open. One window pass over the rows, latest first, finds every end.
     """
-    keys = list(keys)
-    starts = df.select(*keys, start).distinct()
-    w = Window.partitionBy(*keys).orderBy(F.col(start).asc())
-    nxt = starts.filter(F.col(start).isNotNull()) \
-        .withColumn("_next_start", F.lead(start).over(w))
-    base = df.drop(end)
-    cols = keys + [start]
-    nxt = nxt.withColumnsRenamed({k: "_n_" + k for k in cols})
-    cond = None
-    for k in cols:
-        c = base[k].eqNullSafe(nxt["_n_" + k])
-        cond = c if cond is None else cond & c
-    joined = base.join(nxt, cond, "left")
-    out = joined.withColumn(end, F.coalesce(F.col("_next_start"), F.lit(OPEN_END)))
-    return out.select(*df.columns)
+    later = Window.partitionBy(*keys).orderBy(F.unix_date(start).desc_nulls_last()).rangeBetween(Window.unboundedPreceding, -1)
+    found = F.when(F.col(start).isNotNull(), F.min(start).over(later))
+    return df.withColumn(end, F.coalesce(found, F.lit(OPEN_END))).select(*df.columns)
 
 
 def number_versions(df: DataFrame, keys, order, name: str = "version") -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from membermart import functions as MF
@@ -217,13 +217,13 @@ def replay_days(spark: SparkSession, wh: Warehouse, payments: DataFrame, tiers:
     for day, snap in _snapshots(wh, job, payments, tiers, days).items():
         if not is_complete(spark, snap):
             base = wh.read(spark, "history") if previous is None else \
-                spark.read.schema(schemas.HISTORY_SCHEMA).parquet(previous)
+                read_table(spark, previous, schemas.HISTORY_SCHEMA, ("website",))
             merged = scd2_merge(base, payments, tiers, day)
             write_table(merged.select(*schemas.HISTORY_COLUMNS), snap, ("website",), None,
                         replace="table")
         previous = snap
     if previous is not None:
-        last = spark.read.schema(schemas.HISTORY_SCHEMA).parquet(previous)
+        last = read_table(spark, previous, schemas.HISTORY_SCHEMA, ("website",))
         write_history(spark, wh, last)
     return wh.read(spark, "history")
 
@@ -253,6 +253,32 @@ def _typed_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_history(feeds.pay_history(spark, source_dir))
 
 
+def close_open_versions(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Repair a history in which versions were never closed; returns (history, rows set aside).
+
+    Of a key's open versions with the same start only the greatest stays. Each open version
+    then ends where the key's next version starts; a missing start counts as the earliest.
+    Closed versions do not change.
+    """
+    rows = history.select(*schemas.HISTORY_COLUMNS)
+    is_open = F.coalesce(F.col("end_time") == F.lit(OPEN_END), F.lit(False))
+    opened = rows.where(is_open)
+    stay = latest_row_per_key(opened, [*KEYS, "start_time"])
+    start = F.coalesce(F.unix_date("start_time"), F.lit(-(1 << 30)))
+    later = Window.partitionBy(*KEYS).orderBy(start.desc()).rangeBetween(Window.unboundedPreceding, -1)
+    closed = rows.where(~is_open).unionByName(stay).withColumn("_next", F.min("start_time").over(later))
+    end = F.when(is_open, F.coalesce("_next", "end_time")).otherwise(F.col("end_time"))
+    return closed.withColumn("end_time", end).drop("_next"), opened.exceptAll(stay)
+
+
+def close_open_versions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Import the old job's history and close its open versions, keeping the rows set aside apart."""
+    wh = Warehouse.fresh(spark, "history-repair")
+    repaired, aside = close_open_versions(import_history(spark, source_dir, wh))
+    write_table(aside, wh.quarantine_path("history"))
+    return write_history(spark, wh, repaired)
+
+
 VERSION_ORDER = ["start_time", "end_time", "paymoney", "vip_level"]
 
 
@@ -290,7 +316,6 @@ def history_compound_keys_job(spark: SparkSession, source_dir: str) -> DataFrame
 def history_integrity(raw_history: DataFrame) -> DataFrame:
     """Histories that break version rules: several open versions, bad ranges,
     repeated rows or overlapping versions. Keys compare null-equal."""
-    from pyspark.sql import Window
     h = raw_history.select(*schemas.HISTORY_COLUMNS)
     # Exact repeats: counted on distinct rows, so a key's many copies collapse early.
     rows = h.groupBy(*h.columns).agg(F.count(F.lit(1)).alias("_copies"))

@@ -18,7 +18,7 @@ from membermart import functions as MF
 from membermart import schemas
 from membermart.operators.transforms import split_rejects
 from membermart.sources import feeds
-from membermart.sources.storage import write_table
+from membermart.sources.storage import current_path, rewrite_table, write_table
 from membermart.sources.warehouse import Warehouse
 
 # Files per partition: facts are written by at most two tasks per partition,
@@ -124,12 +124,16 @@ def write_load(spark: SparkSession, wh: Warehouse, table: str, good: DataFrame,
                rejected: DataFrame, batch: str | None = None) -> None:
     """Write a load's rows and set its rejected rows aside.
 
-    Facts replace only the partitions present in the batch; dimensions
-    replace the whole table. Rejected rows (already masked where the load
-    masks) go to the quarantine folder, by batch for facts.
+    Dimensions replace the whole table. Facts replace the folder of their ``batch``, so
+    websites that a reload no longer has are gone too; without a batch they replace the
+    partitions that they have rows for. Rejected rows (already masked where the load masks)
+    go to the quarantine folder, by batch for facts.
     """
     _, _, is_fact = LOADS[table]
-    if is_fact:
+    if is_fact and batch is not None:
+        write_table(good.drop("time"), f"{current_path(spark, wh.path(table))}/time={batch}", ("website",), FACT_FILES)
+        write_table(rejected.drop("time"), f"{wh.quarantine_path(table)}/time={batch}")
+    elif is_fact:
         write_table(good, wh.path(table), ("time", "website"), FACT_FILES, replace="partitions")
         write_table(rejected, wh.quarantine_path(table), ("time",), None, replace="partitions")
     else:
@@ -145,7 +149,7 @@ def run_load(spark: SparkSession, source_dir: str, wh: Warehouse, table: str,
     if is_fact and load_date is not None:
         raw = raw.filter(F.col("load_date") == F.lit(load_date))
     good, rejected = fn(raw)
-    write_load(spark, wh, table, good, rejected)
+    write_load(spark, wh, table, good, rejected, load_date if is_fact else None)
     return wh.read(spark, table)
 
 
@@ -178,19 +182,12 @@ def reload_payment_day_job(spark: SparkSession, source_dir: str, day: str = "202
     return wh.read(spark, "payment")
 
 
-def compact_fact_partitions_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load payments, then rewrite the table with at most two files per partition.
+def compact_table(spark: SparkSession, wh: Warehouse, table: str) -> DataFrame:
+    """Rewrite a fact table so that each partition has at most two files; no row changes.
 
-    The rewrite makes a new version of the table, so stopping midway loses
-    no partition.
+    The rewrite makes a new version of the table, so stopping midway loses no partition.
     """
-    from membermart.sources.storage import rewrite_table
-    wh = Warehouse.fresh(spark, "compact-payment")
-    # A first write with many small files per partition, as appends leave them.
-    good, rejected = load_payment(feeds.payment_feed(spark, source_dir))
-    write_table(good.repartition(8), wh.path("payment"), ("time", "website"), None, replace="table")
-    table = wh.read(spark, "payment")
-    return rewrite_table(spark, table, wh.path("payment"), wh.schema("payment"), ("time", "website"), FACT_FILES)
+    return rewrite_table(spark, wh.read(spark, table), wh.path(table), wh.schema(table), wh.partitioning(table), FACT_FILES)
 
 
 def feed_preview_job(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame:

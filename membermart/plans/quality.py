@@ -50,6 +50,30 @@ def feed_quality_report_job(spark: SparkSession, src: str) -> DataFrame:
     return out
 
 
+# What masking leaves of empty text, and the text that stands for no date.
+UNFILLED = {"phone": "*****", "fullname": "XX", "birthday": "0000-00-00"}
+
+
+def profile_completeness(members: DataFrame) -> DataFrame:
+    """Per website and profile field: member rows, rows with the field filled in, and their share.
+
+    Null, empty and blank text is not filled in, nor is what stands for it in masked fields.
+    """
+    fields = [c for c in schemas.MEMBER_COLUMNS if c not in ("uid", "password", "time", "website")]
+
+    def filled(c: str):
+        some = F.col(c).rlike(r"(?U)\S")
+        return F.count(F.when(some & (F.col(c) != UNFILLED[c]) if c in UNFILLED else some, 1))
+
+    per = members.groupBy("website").agg(F.count("*").alias("member_rows"), *[filled(c).alias(c) for c in fields])
+    return per.unpivot(["website", "member_rows"], fields, "field", "filled_rows").select(
+        "website", "field", "member_rows", "filled_rows", (F.col("filled_rows") / F.col("member_rows")).alias("share"))
+
+
+def profile_completeness_job(spark: SparkSession, src: str) -> DataFrame:
+    return profile_completeness(loads.loaded(spark, src, "member"))
+
+
 def late_batches(feed: DataFrame, name: str, days: int = 2) -> DataFrame:
     """Per load date with late rows: how many, the largest delay, first and last late arrival."""
     late = feed.select("load_date", "landed_at").filter(MF.is_late("landed_at", "load_date", days))

@@ -44,6 +44,30 @@ def daily_revenue_by_website(payments: DataFrame) -> DataFrame:
         F.sum("unusable").cast("bigint").alias("unusable"))
 
 
+def payment_amount_profile(payments: DataFrame) -> DataFrame:
+    """Per (time, website): usable amounts, their least, greatest and mean, and the share below zero."""
+    n = F.count(_amount())
+    some = F.nullif(n, F.lit(0))
+    return payments.groupBy("time", "website").agg(
+        n.alias("amounts"), F.min(_amount()).alias("min_amount"), F.max(_amount()).alias("max_amount"),
+        (F.sum(_amount()).cast("double") / some).alias("mean_amount"),
+        (F.count(F.when(_amount() < 0, 1)) / some).alias("negative_share"))
+
+
+def payment_amount_profile_job(spark: SparkSession, src: str) -> DataFrame:
+    return payment_amount_profile(loads.loaded(spark, src, "payment"))
+
+
+def bind_source_mix(accounts: DataFrame) -> DataFrame:
+    """WeChat accounts per website and bind source, with their share of the website's accounts."""
+    per = accounts.groupBy("website", "bind_source").agg(F.count("*").alias("accounts"))
+    return per.withColumn("share", F.col("accounts") / F.sum("accounts").over(Window.partitionBy("website")))
+
+
+def bind_source_mix_job(spark: SparkSession, src: str) -> DataFrame:
+    return bind_source_mix(loads.loaded(spark, src, "wxtype"))
+
+
 def member_payment_totals(payments: DataFrame) -> DataFrame:
     """Per (uid, website): payments, revenue, first and last paying day, paying days."""
     per = payments_by_member_day(payments)

@@ -8,12 +8,32 @@ written (``20260601`` stays a string, not an integer).
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from membermart.session import hadoop_path, path_exists
+from membermart.session import hadoop_path, path_exists, written
+
+
+# Folder value that stands for empty text: Spark itself would read an empty partition value back as null.
+EMPTY_VALUE = "__empty__"
+
+
+def _replaced(df: DataFrame, columns, old: str, new: str) -> DataFrame:
+    texts = [c for c in columns if isinstance(df.schema[c].dataType, T.StringType)]
+    return df.withColumns({c: F.when(F.col(c) == old, new).otherwise(F.col(c)) for c in texts})
+
+
+def to_folders(df: DataFrame, partition_by) -> DataFrame:
+    """Rows with their partition columns as they are stored in folder names."""
+    return _replaced(df, partition_by, "", EMPTY_VALUE)
+
+
+def from_folders(df: DataFrame, partition_by) -> DataFrame:
+    """Rows with the partition columns that folder names give, as they were written."""
+    return _replaced(df, partition_by, EMPTY_VALUE, "")
 
 
 def _spread(df: DataFrame, partition_by, files_per_partition: int | None) -> DataFrame:
@@ -56,8 +76,11 @@ def write_table(df: DataFrame, path: str, partition_by=(), files_per_partition:
     only the partitions present in ``df`` and keeps all others;
     replace="append" adds files.
     """
-    path = current_path(df.sparkSession, path)
-    out = _spread(df, list(partition_by), files_per_partition)
+    _write(df, current_path(df.sparkSession, path), partition_by, files_per_partition, replace)
+
+
+def _write(df: DataFrame, path: str, partition_by, files_per_partition: int | None, replace: str) -> None:
+    out = _spread(to_folders(df, partition_by), list(partition_by), files_per_partition)
     writer = out.write.option("maxRecordsPerFile", 0)
     if replace == "partitions":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -72,12 +95,41 @@ def write_table(df: DataFrame, path: str, partition_by=(), files_per_partition:
     writer.parquet(path)
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: T.StructType, partition_by=()) -> DataFrame:
     """Read a table with its declared schema; a missing table reads as empty."""
-    path = current_path(spark, path)
+    return _read(spark, current_path(spark, path), schema, partition_by)
+
+
+def _read(spark: SparkSession, path: str, schema: T.StructType, partition_by) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return from_folders(spark.read.schema(schema).parquet(path), partition_by)
+
+
+def erase_rows(spark: SparkSession, path: str, schema: T.StructType, partition_by, doomed: Column,
+               files_per_partition: int | None = None) -> None:
+    """Remove rows from a table and from all its older versions, in place.
+
+    Only partitions that hold such rows are written again. The rows that stay are staged
+    first, so a stopped run can be repeated from the staged copy, which has none of the others.
+    """
+    doomed = F.coalesce(doomed, F.lit(False))
+    for folder in [path, *(f"{path.rstrip('/')}.versions/{n}" for n in _versions(spark, path))]:
+        if not path_exists(spark, folder):
+            continue
+        place = F.regexp_replace(F.col("_metadata.file_path"), "/[^/]+$", "")
+        source = spark.read.schema(schema).parquet(folder)
+        # A member is in few partitions, whatever the size of the table.
+        touched = [r["place"] for r in source.where(doomed).select(place.alias("place")).distinct().collect()]
+        if not touched:
+            continue
+        stay = written(source.withColumn("_place", place).where(F.col("_place").isin(touched) & ~doomed), "erase")
+        kept = {r["_place"] for r in stay.select("_place").distinct().collect()}
+        if kept:
+            _write(stay.drop("_place"), folder, partition_by, files_per_partition, "partitions")
+        rest = T.StructType([f for f in schema.fields if f.name not in partition_by])
+        for emptied in sorted(set(touched) - kept):
+            spark.createDataFrame([], rest).write.mode("overwrite").parquet(unquote(emptied))
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -97,7 +149,7 @@ def rewrite_table(spark: SparkSession, df: DataFrame, path: str, schema: T.Struc
     number = int(done[-1].partition("-")[0]) + 1 if done else 1
     version = f"{path.rstrip('/')}.versions/{number:08d}-{uuid.uuid4().hex[:8]}"
     write_table(df.select(*[f.name for f in schema.fields]), version, partition_by, files_per_partition)
-    return read_table(spark, path, schema)
+    return read_table(spark, path, schema, partition_by)
 
 
 def partition_file_counts(spark: SparkSession, path: str) -> DataFrame:

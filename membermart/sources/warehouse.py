@@ -55,4 +55,4 @@ class Warehouse:
         return TABLES[table][2]
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return read_table(spark, self.path(table), self.schema(table))
+        return read_table(spark, self.path(table), self.schema(table), self.partitioning(table))

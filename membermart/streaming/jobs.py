@@ -15,7 +15,7 @@ from membermart.plans import lines as L
 from membermart.plans import loads
 from membermart.plans.members import upsert_member_current
 from membermart.plans.reports import daily_revenue_by_website
-from membermart.sources.storage import read_table, write_table
+from membermart.sources.storage import read_table, to_folders, write_table
 from membermart.sources.warehouse import Warehouse
 
 PAYMENT_FEED_SCHEMA = T.StructType(
@@ -75,10 +75,10 @@ def stream_load_payments(spark: SparkSession, folders: StreamFolders) -> DataFra
     """
     stream = landed(spark, folders, PAYMENT_FEED_SCHEMA)
     good, rejected = loads.load_payment(stream)
-    _file_sink(good, folders, "payment", ("time", "website"))
+    _file_sink(to_folders(good, ("time", "website")), folders, "payment", ("time", "website"))
     _file_sink(rejected, folders, "payment_quarantine")
-    return spark.read.schema(schemas.text_schema(schemas.PAYMENT_COLUMNS)) \
-        .parquet(folders.output("payment")).select(*schemas.PAYMENT_COLUMNS)
+    return read_table(spark, folders.output("payment"), schemas.text_schema(schemas.PAYMENT_COLUMNS),
+                      ("time", "website")).select(*schemas.PAYMENT_COLUMNS)
 
 
 def late_arrivals(feed: DataFrame, days: int = 2) -> DataFrame:
