@@ -65,7 +65,9 @@ def test_partition_values_keep_their_text(spark, odd):
 
 
 def test_compaction_changes_no_rows(spark, sf001):
-    got = loads.compact_fact_partitions_job(spark, sf001)
+    wh = Warehouse.fresh(spark, "test-compact-feed")
+    loads.run_load(spark, sf001, wh, "payment")
+    got = loads.compact_table(spark, wh, "payment")
     cols, expected = duckdb_rows(sf001, loads.LOAD_PAYMENT_SQL, FEED_TABLES)
     assert spark_rows(got)[1] == expected
     path = got.inputFiles()[0].split("/time=")[0]
