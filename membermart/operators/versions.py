@@ -8,12 +8,6 @@ from pyspark.sql import functions as F
 from membermart.functions import OPEN_END
 
 
-def open_version(df: DataFrame, start, start_col: str = "start_time",
-                 end_col: str = "end_time") -> DataFrame:
-    """Add a version start (the batch date) and the open end 9999-12-31."""
-    return df.withColumns({start_col: start, end_col: F.lit(OPEN_END)})
-
-
 def close_versions(df: DataFrame, keys, start: str = "start_time", end: str = "end_time") -> DataFrame:
     """Set each version's end to the least later start of its key, else 9999-12-31.
 
@@ -42,8 +36,3 @@ def last_two_versions(df: DataFrame, keys, order, name: str = "rank") -> DataFra
     top = df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= 2)
     counted = top.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
     return counted.filter(F.col("_n") >= 2).drop("_n")
-
-
-def union_history(delta: DataFrame, history: DataFrame) -> DataFrame:
-    """All history rows plus the new versions, duplicates kept, aligned by name."""
-    return history.unionByName(delta.select(*history.columns))

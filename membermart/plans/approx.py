@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from membermart.plans import loads
 from membermart.plans.reports import member_payment_totals
 
-# Relative standard deviation of the distinct-count sketch (HyperLogLog++):
-# 0.5% keeps the error well inside 2% at three standard deviations.
-DISTINCT_RSD = 0.005
+# Registers (as a power of two) of the distinct-count sketch: a standard error of 0.6%, so that three
+# of them stay inside 2%. Sketches of few members stay small and are nearly exact.
+SKETCH_SIZE = 15
 # Rank accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_payers(payments: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_payers(payments: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
     """Estimated distinct payers per (time, website) from a mergeable sketch."""
     return payments.groupBy("time", "website").agg(
-        F.approx_count_distinct("uid", rsd).cast("double").alias("payers_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("uid", size)).cast("double").alias("payers_estimate"))
 
 
 def frequent_payers(payments: DataFrame, share: float = 0.01) -> DataFrame:
@@ -29,7 +29,7 @@ def frequent_payers(payments: DataFrame, share: float = 0.01) -> DataFrame:
     therefore the exact count.
     """
     per = payments.groupBy("website", "uid").agg(F.count(F.lit(1)).alias("_n"))
-    totals = payments.groupBy("website").agg(F.count(F.lit(1)).alias("_total"))
+    totals = per.groupBy("website").agg(F.sum("_n").alias("_total"))
     return per.join(totals, "website").filter(F.col("_n") > F.col("_total") * F.lit(share)) \
         .select("website", "uid", F.col("_n").cast("double").alias("payments_estimate"))
 

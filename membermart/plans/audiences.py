@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from membermart import functions as MF
 from membermart.operators.conditions import items, matching_days, read_params
-from membermart.operators.transforms import broadcast_if_small
 from membermart.plans import loads
 from membermart.plans.members import upsert_member_current
 from membermart.sources.feeds import source_table
@@ -41,7 +40,7 @@ def member_audiences(params: DataFrame, traits: DataFrame, members: DataFrame, p
         F.count("*").alias("n"), F.sum(MF.parse_money("paymoney")).alias("money")).withColumn("day", MF.load_day("time"))
     fits = ((F.col("sites").isNull() | F.array_contains("sites", F.col("website")))
             & (F.col("tiers").isNull() | F.array_contains("tiers", F.col("vip_id"))))
-    paid = sums.join(broadcast_if_small(sets, 100_000), "day").where(fits).groupBy("param_id", *KEYS).agg(
+    paid = sums.join(sets, "day").where(fits).groupBy("param_id", *KEYS).agg(
         F.sum("n").alias("payments"), F.sum("money").cast("decimal(20,4)").alias("paymoney"))
 
     born = F.coalesce(MF.parse_date("birthday"), MF.load_day(F.col("birthday")))
@@ -60,7 +59,7 @@ def member_audiences(params: DataFrame, traits: DataFrame, members: DataFrame, p
     any_trait = F.col("professions").isNull() & F.col("cities").isNull() & F.col("genders").isNull()
     traits_fit = any_trait | F.exists("traits", lambda t: listed("professions", t["professional"])
                                       & listed("cities", t["city"]) & listed("genders", t["gender"]))
-    return (paid.join(people, KEYS).join(broadcast_if_small(wanted, 100_000), "param_id")
+    return (paid.join(people, KEYS).join(wanted, "param_id")
             .where(age_fits & traits_fit).select("param_id", *KEYS, "payments", "paymoney"))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from membermart import functions as MF
 from membermart import schemas
 from membermart.functions import OPEN_END
-from membermart.operators.transforms import broadcast_if_small, latest_row_per_key
+from membermart.operators.transforms import latest_row_per_key
 from membermart.operators.versions import close_versions, last_two_versions, number_versions
 from membermart.plans import loads
 from membermart.sources import feeds
@@ -39,7 +39,7 @@ def read_history(raw: DataFrame) -> DataFrame:
     """Stored history text to typed rows: money as decimal, dates parsed, bad values null."""
     return raw.select(
         F.col("uid"),
-        MF.parse_money("paymoney", *HISTORY_MONEY).cast("decimal(38,4)").alias("paymoney"),
+        MF.parse_money("paymoney", 38, 4).alias("paymoney"),
         F.col("vip_level"),
         MF.parse_date("start_time").alias("start_time"),
         MF.parse_date("end_time").alias("end_time"),
@@ -51,7 +51,7 @@ def _day_rows(payments: DataFrame, tiers: DataFrame, day: str | None) -> DataFra
     p = p.select("uid", "website", "time", "vip_id",
                  MF.parse_money("paymoney", *HISTORY_MONEY).alias("amount"))
     v = tiers.select("vip_id", "website", "vip_level")
-    return p.join(broadcast_if_small(v), ["vip_id", "website"], "inner")
+    return p.join(v, ["vip_id", "website"], "inner")
 
 
 def append_versions(payments: DataFrame, tiers: DataFrame, day: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from membermart import functions as MF
-from membermart.operators.transforms import broadcast_if_small, latest_row_per_key
+from membermart.operators.transforms import latest_row_per_key
 from membermart.plans import loads
 from membermart.plans.wide import reduce_members, reduce_registrations
 
@@ -91,7 +91,7 @@ def revenue_by_vip_level(payments: DataFrame, tiers: DataFrame) -> DataFrame:
     per_tier = payments.groupBy("website", "vip_id").agg(
         F.count(F.lit(1)).alias("payments"), F.sum(_amount()).alias("revenue"))
     v = latest_row_per_key(tiers, ["vip_id", "website"])
-    levels = broadcast_if_small(v.select("vip_id", "website", "vip_level"))
+    levels = v.select("vip_id", "website", "vip_level")
     joined = per_tier.join(levels, ["vip_id", "website"], "left")
     return joined.groupBy("website", "vip_level").agg(
         F.sum("payments").cast("bigint").alias("payments"),
@@ -127,8 +127,7 @@ def ad_revenue_attribution(members: DataFrame, ads: DataFrame, payments: DataFra
     agg = joined.groupBy("website", "ad_id").agg(
         F.count(F.lit(1)).alias("members"), F.count("_paid").alias("payers"),
         F.sum("revenue").cast("decimal(20,4)").alias("revenue"))
-    names = broadcast_if_small(latest_row_per_key(ads, ["adid", "website"])
-                               .select(F.col("adid").alias("ad_id"), "website", "adname"))
+    names = latest_row_per_key(ads, ["adid", "website"]).select(F.col("adid").alias("ad_id"), "website", "adname")
     return agg.join(names, ["ad_id", "website"], "left").select(
         "website", "ad_id", "adname", "members", "payers", "revenue")
 
@@ -138,8 +137,8 @@ def site_registration_counts(regs: DataFrame, sites: DataFrame) -> DataFrame:
     latest = reduce_registrations(regs)
     counts = latest.groupBy("website", F.col("websiteid").alias("siteid")).agg(
         F.count(F.lit(1)).alias("registrations"))
-    s = broadcast_if_small(latest_row_per_key(sites, ["siteid", "website"]).select(
-        "siteid", "website", "sitename", F.col("delete").alias("site_delete")))
+    s = latest_row_per_key(sites, ["siteid", "website"]).select(
+        "siteid", "website", "sitename", F.col("delete").alias("site_delete"))
     return counts.join(s, ["siteid", "website"], "left").select(
         "website", "siteid", "sitename", "site_delete", "registrations")
 
@@ -167,18 +166,23 @@ def website_daily_kpis(members: DataFrame, regs: DataFrame, payments: DataFrame)
                       (F.col("revenue").cast("double") / F.col("payers")).alias("arppu"))
 
 
-def _calendar(websites: DataFrame, start: datetime.date, end: datetime.date) -> DataFrame:
-    """Every (website, day) of the span: each website row expands to the span's days."""
-    return websites.select("website", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"))
+def _every_day(daily: DataFrame, value: str, start: datetime.date, end: datetime.date) -> DataFrame:
+    """website, day and ``value`` for every day of the span, null on days that ``daily`` lacks.
+
+    A website's days are gathered in one row, at most one value for each day of the span, so
+    the payments are read once for both the websites and the values.
+    """
+    inside = F.when(F.col("day").between(start, end), F.struct("day", value))
+    known = daily.groupBy("website").agg(F.map_from_entries(F.collect_list(inside)).alias("_known"))
+    return known.select("website", "_known", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day")).select(
+        "website", "day", F.try_element_at("_known", F.col("day")).alias(value))
 
 
 def rolling_7day_revenue(payments: DataFrame, start: datetime.date = SPAN_START,
                          end: datetime.date = SPAN_END) -> DataFrame:
     """Daily revenue per website and its trailing seven-day sum within the span."""
-    daily = payments.groupBy("website", "time").agg(F.sum(_amount()).alias("revenue")) \
-        .select("website", MF.load_day("time").alias("day"), "revenue")
-    cal = _calendar(payments.select("website").distinct(), start, end)
-    filled = cal.join(daily, ["website", "day"], "left").withColumn(
+    daily = payments.groupBy("website", MF.load_day("time").alias("day")).agg(F.sum(_amount()).alias("revenue"))
+    filled = _every_day(daily, "revenue", start, end).withColumn(
         "revenue_day", F.coalesce(F.col("revenue"), F.lit(0)).cast("decimal(20,4)"))
     w = Window.partitionBy("website").orderBy("day").rowsBetween(-6, 0)
     return filled.select("website", "day", "revenue_day",
@@ -204,9 +208,8 @@ def revenue_anomaly_days(rolling: DataFrame, threshold: float = 3.0) -> DataFram
 def payment_day_gaps(payments: DataFrame, start: datetime.date = SPAN_START,
                      end: datetime.date = SPAN_END) -> DataFrame:
     """Days of the span on which a website received no payment rows."""
-    paid = payments.select("website", MF.load_day("time").alias("day")).distinct()
-    cal = _calendar(payments.select("website").distinct(), start, end)
-    return cal.join(paid, ["website", "day"], "left_anti")
+    daily = payments.groupBy("website", MF.load_day("time").alias("day")).agg(F.count("*").alias("payments"))
+    return _every_day(daily, "payments", start, end).where("payments is null").select("website", "day")
 
 
 def member_repeat_purchase_gaps(payments: DataFrame) -> DataFrame:
@@ -223,8 +226,7 @@ def member_repeat_purchase_gaps(payments: DataFrame) -> DataFrame:
 
 def vip_tier_changes(payments: DataFrame, tiers: DataFrame) -> DataFrame:
     """Per member and website: days with a VIP level, and level ups and downs between them."""
-    levels = broadcast_if_small(latest_row_per_key(tiers, ["vip_id", "website"])
-                                .select("vip_id", "website", "vip_level"))
+    levels = latest_row_per_key(tiers, ["vip_id", "website"]).select("vip_id", "website", "vip_level")
     per_day = payments.select("uid", "website", "time", "vip_id") \
         .join(levels, ["vip_id", "website"], "inner") \
         .groupBy("uid", "website", "time").agg(F.max("vip_level").alias("level")) \
@@ -241,13 +243,11 @@ def vip_tier_changes(payments: DataFrame, tiers: DataFrame) -> DataFrame:
 def payer_cohort_retention(payments: DataFrame) -> DataFrame:
     """Payers grouped by first paying day, counted again on each following day."""
     days = payments.select("uid", "website", MF.load_day("time").alias("day")).distinct()
-    first = days.groupBy("uid", "website").agg(F.min("day").alias("cohort_day"))
-    active = days.join(first, ["uid", "website"])
+    active = days.withColumn("cohort_day", F.min("day").over(Window.partitionBy("uid", "website")))
     counts = active.groupBy("cohort_day", F.datediff("day", "cohort_day").alias("day_offset")) \
         .agg(F.count(F.lit(1)).alias("payers"))
-    sizes = first.groupBy("cohort_day").agg(F.count(F.lit(1)).alias("cohort_size"))
-    return counts.join(sizes, "cohort_day").select(
-        "cohort_day", F.col("day_offset").cast("int"), "payers", "cohort_size")
+    size = F.max(F.when(F.col("day_offset") == 0, F.col("payers"))).over(Window.partitionBy("cohort_day"))
+    return counts.select("cohort_day", "day_offset", "payers", size.alias("cohort_size"))
 
 
 # Jobs over the feeds in a source folder.

@@ -145,11 +145,14 @@ def rewrite_table(spark: SparkSession, df: DataFrame, path: str, schema: T.Struc
     step, when its write is finished; a write that stops midway is never read, and the
     table stays as it was. Older versions are kept; removing them is left to the operator.
     """
+    write_table(df.select(*[f.name for f in schema.fields]), _next_version(spark, path), partition_by, files_per_partition)
+    return read_table(spark, path, schema, partition_by)
+
+
+def _next_version(spark: SparkSession, path: str) -> str:
     done = _versions(spark, path)
     number = int(done[-1].partition("-")[0]) + 1 if done else 1
-    version = f"{path.rstrip('/')}.versions/{number:08d}-{uuid.uuid4().hex[:8]}"
-    write_table(df.select(*[f.name for f in schema.fields]), version, partition_by, files_per_partition)
-    return read_table(spark, path, schema, partition_by)
+    return f"{path.rstrip('/')}.versions/{number:08d}-{uuid.uuid4().hex[:8]}"
 
 
 def partition_file_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -158,15 +161,3 @@ def partition_file_counts(spark: SparkSession, path: str) -> DataFrame:
         .option("pathGlobFilter", "*.parquet").load(current_path(spark, path)).select("path")
     folder = F.regexp_replace(F.col("path"), "/[^/]+$", "")
     return files.groupBy(folder.alias("partition")).agg(F.count(F.lit(1)).alias("files"))
-
-
-def typed(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select and cast a DataFrame's columns to a schema, by name."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-def all_not_null(*cols) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return cond
