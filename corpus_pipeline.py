@@ -32,8 +32,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str
     key = F.struct("doc_id", F.xxhash64("text").alias("digest"))
     groups = near_duplicates.near_duplicates(docs.select(key.alias("doc_id"), "text"))
     first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_key")).distinct()
-    return (docs.withColumn("_key", key).join(first, "_key", "left_semi")
-            .dropDuplicates(["_key"]).select(*docs.columns))
+    return (docs.select(F.struct(*docs.columns).alias("document"), key.alias("_key")).join(first, "_key", "left_semi")
+            .dropDuplicates(["_key"]).select("document.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -28,3 +28,11 @@ def test_runs_on_a_table(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     packed = corpus_pipeline.run(spark, folder)
     assert 0 < packed.select("doc_id").distinct().count() < read_table(spark, folder, "documents").count()
+
+
+def test_columns_with_names_used_inside_stay_as_they_are(spark):
+    rows = [(1, "some words that are the same here", "a"), (2, "some words that are the same here", "b"), (3, "other", "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _key string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r["_key"]) for r in kept.collect()) == [(1, "a"), (3, "c")]
