@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from membermart import schemas
 from membermart.functions import OPEN_END
-from membermart.operators.versions import close_versions
+from membermart.operators.versions import close_versions, last_two_versions, number_versions
 from membermart.plans import history as H
 from membermart.plans import loads
 from membermart.sources.warehouse import Warehouse
@@ -102,17 +102,37 @@ def test_merged_versions_never_overlap(spark, odd):
         assert spans[-1][1] == OPEN_END
 
 
-def test_last_two_and_numbering(spark, odd):
-    typed = H.read_history(spark.read.parquet(f"{odd}/pay_history.parquet"))
-    last = H.last_two_versions_job(spark, odd)
-    numbered = H.number_versions_job(spark, odd)
-    assert numbered.count() == typed.count()
-    sizes = {(r.uid, r.website): r.n for r in typed.groupBy("uid", "website").agg(F.count("*").alias("n")).collect()}
-    ranks = {}
-    for r in last.collect():
-        ranks.setdefault((r.uid, r.website), []).append(r.rank)
-    assert set(ranks) == {k for k, n in sizes.items() if n >= 2}
-    assert all(sorted(v) == [1, 2] for v in ranks.values())
+def test_last_two_and_numbering(spark):
+    rows = [("1", "5", "1", "2026-03-02", "9999-12-31", "mall"), ("1", "5", None, "2026-03-02", "9999-12-31", "mall"),
+            ("1", " 12345678901234567890123456789012.5 ", "1", "2026-03-02", "9999-12-31", "mall"),
+            ("1", "9", "1", None, "9999-12-31", "mall"), (None, "1", "1", "2026-03-02", None, "mall"),
+            (None, "n/a", "1", "2026-03-02", None, "mall"), ("2", "1", "1", "2026-03-02", None, "mall")]
+    typed = H.read_history(spark.createDataFrame(rows, schemas.text_schema(schemas.HISTORY_COLUMNS)))
+    large = Decimal("12345678901234567890123456789012.5")
+
+    def view(df, number):
+        return sorted(((r.uid or "", r[number], r.paymoney, r.vip_level) for r in df.collect()), key=lambda r: r[:2])
+
+    assert view(last_two_versions(typed, H.KEYS, H.VERSION_ORDER), "rank") == [
+        ("", 1, 1, "1"), ("", 2, None, "1"), ("1", 1, large, "1"), ("1", 2, 5, "1")]
+    assert view(number_versions(typed, H.KEYS, H.VERSION_ORDER), "version") == [
+        ("", 1, None, "1"), ("", 2, 1, "1"), ("1", 1, 9, "1"), ("1", 2, 5, None), ("1", 3, 5, "1"), ("1", 4, large, "1"),
+        ("2", 1, 1, "1")]
+
+
+def test_compound_keys_collide_only_between_histories(spark):
+    keys = [("a_b", "c"), ("a", "b_c"), ("a", "b_c"), (None, "x"), ("null", "x"), ("1", "mall"), ("1", None)]
+    got = {tuple(r) for r in H.history_compound_keys(spark.createDataFrame(keys, "uid string, website string")).collect()}
+    assert got == {("a_b", "c", "a_b_c", "a", "b", True), ("a", "b_c", "a_b_c", "a", "b", True),
+                   (None, "x", "null_x", "null", "x", True), ("null", "x", "null_x", "null", "x", True),
+                   ("1", "mall", "1_mall", "1", "mall", False), ("1", None, "1_null", "1", "null", False)}
+
+
+def test_versions_on_a_date(spark):
+    day = datetime.timedelta(days=1)
+    rows = [("1", D9, D10), ("2", D10, OPEN_END), ("3", D10, D10 + day), ("3", D10, D10 + day), ("4", D10 + day, OPEN_END)]
+    df = spark.createDataFrame(rows, "uid string, start_time date, end_time date")
+    assert sorted(r.uid for r in H.history_as_of(df, D10).collect()) == ["2", "3", "3"]
 
 
 def _date(text):
