@@ -34,11 +34,12 @@ ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-LOGIN = re.compile(r"\b(?:user(?:name)?|login|client_?id|account)[\"']?\x20?[:=]\x20?[\"']?([A-Za-z0-9._@-]{3,64})",
+# A name may end a longer one, as in secret_access_key or dbUser, and a value is taken whole.
+LOGIN = re.compile(r"(?:user(?:name)?|login|client_?id|account)[\"']?\x20?[:=]\x20?[\"']?([A-Za-z0-9._@-]{3,})",
                    re.IGNORECASE | re.ASCII)
-KEY = re.compile(r"\b(?:pass|pwd|key|auth|credential)[\"']?\x20?[:=]\x20?[\"']?([A-Za-z0-9+/_.=-]{6,128})",
+KEY = re.compile(r"(?:pass|pwd|key|auth|credential)[\"']?\x20?[:=]\x20?[\"']?([A-Za-z0-9+/_.=-]{6,})",
                  re.IGNORECASE | re.ASCII)
-ENDPOINT = re.compile(r"\b(?:[a-z][a-z0-9+]{1,15}://[A-Za-z0-9._:/@-]{4,200}|host[\"']?\x20?[:=]\x20?[A-Za-z0-9.-]{4,200})",
+ENDPOINT = re.compile(r"\b[a-z][a-z0-9+]{1,15}://[A-Za-z0-9._:/@-]{4,}|host[\"']?\x20?[:=]\x20?[A-Za-z0-9.-]{4,}",
                       re.ASCII)
 MARKERS = (b"password", b"passwd", b"secret", b"token", b"api_key", b"apikey", b"akia")
 _IS_HEX = bytes(1 if chr(b) in "0123456789abcdef" else 0 for b in range(256))
