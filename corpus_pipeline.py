@@ -23,6 +23,8 @@ def _whole_rows(docs: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told: those without any letter."""
     model = language.build_model(language.sample_texts(docs))
+    if not model.tables:  # no labelled text to learn from
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify(_whole_rows(docs), model)
     return found.where(F.col("lang_pred") != language.UNDETERMINED).select("doc_id.*")
 

@@ -135,10 +135,11 @@ def sample_texts(docs: DataFrame) -> dict[str, bytes]:
     """A bounded sample of labelled text for each language, chosen by a hash of the rows.
 
     Takes up to SAMPLE_DOCUMENTS documents per language and SAMPLE_CHARS_EACH characters of
-    each. Rows without text or label are left out.
+    each. Rows without text or label are left out, and copies of a text count once.
     """
     labelled = docs.select("text", "lang").where("text is not null and lang is not null and text != ''")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    texts = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("n"))
+    counts = {r["lang"]: r["n"] for r in texts.collect()}
     if not counts:
         return {}
     order = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / float(1 << 40)

@@ -55,6 +55,13 @@ def test_odd_texts(spark):
     assert language.document_languages(docs.limit(0)).collect() == []
 
 
+def test_copies_do_not_crowd_out_a_language(spark):
+    copies = spark.range(200_000).selectExpr("'the same text' as text", "'en' as lang")
+    others = spark.range(100).selectExpr("concat('another text ', id) as text", "'en' as lang")
+    sample = language.sample_texts(copies.union(others))["en"].decode().split("\n")
+    assert len(sample) == len(set(sample)) == language.SAMPLE_DOCUMENTS
+
+
 def test_held_out_accuracy(spark):
     docs = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "documents")
     rows = language.document_languages(docs).where("held_out").join(docs, "doc_id").collect()

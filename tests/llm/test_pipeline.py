@@ -24,6 +24,13 @@ def test_stages(spark, tmp_path):
     assert sorted(r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()) == [1, 6, 7]
 
 
+def test_unlabelled_documents_stay(spark):
+    docs = spark.createDataFrame([(1, "clean text", None), (2, "Ж", None), (3, "12 34", None), (4, None, None)],
+                                 "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
 def test_runs_on_a_table(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     packed = corpus_pipeline.run(spark, folder)
