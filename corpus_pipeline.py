@@ -2,7 +2,7 @@
 
 STAGES lists the steps in order. Each takes (spark, docs, source_dir), where docs is what
 the step before kept, and returns documents with the same columns; the last returns the
-pieces of the packed sequences.
+pieces of the packed sequences with their token ids.
 """
 
 from __future__ import annotations
@@ -52,7 +52,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataF
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Tokenise the documents and pack them into sequences of equal length."""
-    return packing.packed_sequences(spark, docs)
+    return packing.packed_sequences(spark, docs, keep_ids=True)
 
 
 STAGES = [

@@ -3,6 +3,7 @@
 import os
 
 import corpus_pipeline
+from membermart.llm import packing
 from membermart.llm.tables import read_table
 
 
@@ -21,7 +22,10 @@ def test_stages(spark, tmp_path):
         assert kept.columns == docs.columns
         assert sorted(r.doc_id for r in kept.collect()) == ids, name
     assert {r.text for r in kept.collect()} == {words, "here is [assign]' for you", "clean text"}
-    assert sorted(r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()) == [1, 6, 7]
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in packed) == [1, 6, 7]
+    encoding = packing.load_encoding(os.path.join(os.environ["TOKENIZER_DIR"], packing.RANKS_FILE))
+    assert {encoding.decode(r.input_ids[:-1]) for r in packed} == {r.text for r in kept.collect()}
 
 
 def test_unlabelled_documents_stay(spark):
