@@ -95,7 +95,11 @@ def nearby_words(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
 
 
 def protected_values(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, digest of the text, spans, and near (the words close by)."""
+    """One row per document: doc_id, digest of the text, spans, and near (the words close by).
+
+    ``new_value`` and ``new_pair`` mark a document's first word beside a value, and its first
+    meeting of that value and word, so that documents can be counted.
+    """
     def scan():
         def one(ids, text, offsets):
             spans, near, digests = [[] for _ in ids], [[] for _ in ids], [0] * len(ids)
@@ -113,18 +117,23 @@ def protected_values(docs: DataFrame) -> DataFrame:
             starts = np.concatenate([[0], ends[:-1]]).astype(np.int64) if words else ends
             hashes = iter(hash_slices(b"".join(words), starts, ends).view(np.int64).tolist())
             for row in near:
+                seen = set()
                 for w in row:
                     w["word"] = next(hashes)
+                    pair = w["value"], w["word"]
+                    w["new_value"], w["new_pair"] = w["value"] not in seen, pair not in seen
+                    seen.update((w["value"], pair))
             return {"doc_id": ids, "digest": pa.array(digests, pa.int64()),
                     "spans": pa.array(spans, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()),
                                                                  ("end", pa.int32())]))),
                     "near": pa.array(near, pa.list_(pa.struct([
                         ("value", pa.int64()), ("context", pa.int64()), ("word", pa.int64()),
-                        ("start", pa.int32()), ("end", pa.int32())])))}
+                        ("start", pa.int32()), ("end", pa.int32()),
+                        ("new_value", pa.bool_()), ("new_pair", pa.bool_())])))}
         return one
 
     return scan_texts(docs, scan, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, digest long, spans {SPANS}, "
-                      "near array<struct<value:long,context:long,word:long,start:int,end:int>>")
+                      "near array<struct<value:long,context:long,word:long,start:int,end:int,new_value:boolean,new_pair:boolean>>")
 
 
 def document_counts(docs: DataFrame, words: DataFrame) -> DataFrame:
@@ -156,12 +165,15 @@ def document_counts(docs: DataFrame, words: DataFrame) -> DataFrame:
 
 
 def revealing_words(docs: DataFrame, values: DataFrame) -> DataFrame:
-    """Pairs of value and word where the word discloses the value: value, word, disclosure."""
-    near = values.where(F.size("near") > 0).select("doc_id", "digest", F.explode("near").alias("n")).select("doc_id", "digest", "n.*")
+    """Pairs of value and word where the word discloses the value: value, word, disclosure.
+
+    All numbers of documents include copies; only contexts count once.
+    """
+    near = values.where(F.size("near") > 0).select(F.explode("near").alias("n")).select("n.*")
     together = near.groupBy("value", "word").agg(F.countDistinct("context").alias("contexts"),
-                                                 F.countDistinct("digest").alias("both"))
+                                                 F.count_if("new_pair").alias("both"))
     together = written(together.where(F.col("contexts") >= LEAST_CONTEXTS), "revealing-candidates")
-    per_value = near.groupBy("value").agg(F.countDistinct("digest").alias("with_value"))
+    per_value = near.groupBy("value").agg(F.count_if("new_value").alias("with_value"))
     total = docs.count()
     with_word = document_counts(docs, together)
     information = F.log2(F.lit(float(total)) / F.col("with_value"))
