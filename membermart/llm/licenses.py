@@ -4,10 +4,14 @@ Each template's word runs are fingerprinted, and of every few neighbouring finge
 the least is kept (winnowing) in an inverted index. Runs of a document that are in the
 index point at a template and a place in it; there, a banded alignment of words allows
 for words changed, added or left out, and reports how much of the template is covered.
+Words that tell licences apart, such as version numbers, must be the same; where notices
+overlap, the one with most words in common counts.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,19 +19,34 @@ from pyspark.sql import DataFrame, SparkSession
 from membermart.llm.tables import read_table, scan_texts
 from membermart.llm.words import ALPHANUMERIC, mix, split_words
 
-#: Notices to look for, by licence.
+#: Notices to look for, by licence; other wordings of a licence's notice have a suffix.
 TEMPLATES = {
+    "agpl-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
     "all-rights-reserved": "All rights reserved.",
     "apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted "
            "provided that the following conditions are met",
     "cc-by-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "cc-by-4.0-short": "Licensed under CC BY 4.0.",
     "cc-by-nc-4.0": "Licensed under CC BY-NC 4.0.",
+    "cc-by-nc-4.0-long": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International "
+                         "License.",
+    "cc-by-sa-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "cc-by-sa-4.0-short": "Licensed under CC BY-SA 4.0.",
+    "gpl-2.0": "This work is licensed under the GNU General Public License, version 2.",
     "gpl-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+           "hereby granted",
+    "lgpl-2.1": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+    "lgpl-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
     "mit": "Released under the MIT License.",
     "mit-permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
                       "and associated documentation files",
+    "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
+#: Words that tell licences apart: a notice has the same ones as its template, in the same order.
+TELLING = ("0 1 2 3 4 5 affero alike apache bsd commercial isc lesser library mit mozilla nc nd noderivatives "
+           "noncommercial sa sharealike")
 RUN_WORDS = 3
 WINNOW = 2
 #: Words by which a copy may drift from its template.
@@ -53,7 +72,8 @@ def winnowed(runs: np.ndarray) -> list[int]:
 def align(template: list[int], words: list[int], start: int) -> tuple[int, int, int]:
     """Most template words matched in order by the words from about ``start``: (matched, first, end).
 
-    Word ``i`` of the template may only meet words within BAND of ``start + i``.
+    Word ``i`` of the template may only meet words within BAND of ``start + i``. Of equal
+    matches the first to end is taken, from its latest start.
     """
     row: dict[int, tuple[int, int, int]] = {}
     for i, wanted in enumerate(template):
@@ -62,11 +82,21 @@ def align(template: list[int], words: list[int], start: int) -> tuple[int, int,
             over = row.get(j, (0, 0, 0))
             if 0 <= j < len(words) and words[j] == wanted:
                 matched, first, _ = row.get(j - 1, (0, 0, 0))
-                over = max(over, (matched + 1, first if matched else j, j + 1), key=lambda x: x[0])
-            best = max(best, over, key=lambda x: x[0])
+                over = max(over, (matched + 1, first if matched else j, j + 1), key=lambda x: x[:2])
+            best = max(best, over, key=lambda x: x[:2])
             new[j] = best
         row = new
-    return max(row.values(), key=lambda x: x[0], default=(0, 0, 0))
+    return max(row.values(), key=lambda x: (x[0], -x[2], x[1]), default=(0, 0, 0))
+
+
+def best_apart(notices: list[tuple]) -> list[tuple]:
+    """Notices (first word, end, matched, ...) without those that overlap one with more words matched."""
+    kept: list[tuple] = []
+    for notice in sorted(notices, key=lambda n: (-n[2], n)):
+        i = bisect_left(kept, (notice[1],))
+        if not i or kept[i - 1][1] <= notice[0]:
+            insort(kept, notice)
+    return kept
 
 
 def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, id_col: str = "doc_id",
@@ -85,10 +115,12 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, id_col
                 index.setdefault(int(runs[place]), []).append((name, place))
         keys = np.array(sorted(index), dtype=np.uint64)
         patterns = {name: hashes.tolist() for name, hashes in words.items()}
+        telling = set(split_words(TELLING.encode(), np.array([0, len(TELLING)]), ALPHANUMERIC).hashes().tolist())
+        told = {name: [w for w in pattern if w in telling] for name, pattern in patterns.items()}
 
         def one(ids, text, offsets):
             found = split_words(text, offsets, ALPHANUMERIC)
-            hashes, out = found.hashes(), []
+            hashes, notices, out = found.hashes(), [], []
             runs = fingerprints(hashes)
             hits = np.flatnonzero(np.isin(runs, keys))
             done: dict[tuple[int, str], int] = {}
@@ -98,14 +130,17 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, id_col
                     start, pattern = at - place, patterns[name]
                     if start < done.get((d, name), 0):
                         continue
-                    low = max(int(found.first[d]), start - BAND - 1)
+                    low = max(int(found.first[d]), start - BAND - 1, done.get((d, name), 0))
                     own = hashes[low:min(int(found.first[d + 1]), start + len(pattern) + BAND + 1)].tolist()
                     matched, first, end = align(pattern, own, start - low)
-                    if matched >= LEAST_COVERAGE * len(pattern):
+                    if (matched >= LEAST_COVERAGE * len(pattern)
+                            and [w for w in own[first:end] if w in telling] == told[name]):
                         done[d, name] = low + end
-                        a, b, c = int(offsets[d]), int(found.starts[low + first]), int(found.ends[low + end - 1])
-                        skipped = len(text[a:b].decode())
-                        out.append((d, name, matched / len(pattern), skipped, skipped + len(text[b:c].decode())))
+                        notices.append((low + first, low + end, matched, name, d))
+            for first, end, matched, name, d in best_apart(notices):
+                a, b, c = int(offsets[d]), int(found.starts[first]), int(found.ends[end - 1])
+                skipped = len(text[a:b].decode())
+                out.append((d, name, matched / len(patterns[name]), skipped, skipped + len(text[b:c].decode())))
             rows = list(zip(*out)) or [()] * 5
             return {"doc_id": ids.take(pa.array(rows[0], pa.int64())), "license": pa.array(rows[1], pa.string()),
                     "coverage": pa.array(rows[2], pa.float64()), "start": pa.array(rows[3], pa.int64()),

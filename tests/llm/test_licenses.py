@@ -20,6 +20,19 @@ def test_copies_with_changes(spark):
     assert licenses.find_licenses(docs.limit(0)).collect() == []
 
 
+def test_similar_notices_keep_their_own_names(spark):
+    work = "This work is licensed under"
+    texts = {f"{work} the GNU General Public License, version 2": ["gpl-2.0"],
+             f"{work} the GNU General Public License, version 1": [],
+             f"{work} the GNU Lesser General Public License, version 3": ["lgpl-3.0"],
+             "Licensed under CC BY 4.0": ["cc-by-4.0-short"], "Licensed under CC BY-ND 4.0": [],
+             f"{work} a Creative Commons Attribution-NonCommercial 4.0 International License": ["cc-by-nc-4.0-long"],
+             "Released under the BSD License": [], "All rights reserved. All rights reserved.": ["all-rights-reserved"] * 2}
+    docs = spark.createDataFrame([(t, t) for t in texts], "doc_id string, text string")
+    rows = licenses.find_licenses(docs).collect()
+    assert {t: [r.license for r in rows if r.doc_id == t] for t in texts} == texts
+
+
 def test_equals_plain_search(spark):
     docs = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "documents")
     found = {tuple(r) for r in licenses.find_licenses(docs).where("coverage = 1").select("doc_id", "license").collect()}
