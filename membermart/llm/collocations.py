@@ -8,14 +8,14 @@ holds all suffixes with the same leading words, so its size is the count of that
 partitions too small to hold a frequent phrase are abandoned. Only a phrase at either end of a
 range can continue in another task; its partial counts are kept and added up.
 
-A suffix goes no further than frequent words and pairs of words do. Those are known from a
-first count of their hashes, as bitmaps of fixed size: a false match costs some time, never a
-result. Equal suffixes within a few MB of text are counted before they are sent.
+A suffix goes no further than frequent pairs of words do. Those are known from a first count
+of their hashes, as a bitmap of fixed size: a false match costs some time, never a result.
+Equal suffixes of a task are counted before they are sent.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,49 +26,67 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from membermart.llm.tables import read_table, scan_texts
-from membermart.llm.words import mix, split_words
+from membermart.llm.words import mix, split_words, text_slices
 from membermart.session import written
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 _WORD_BYTES = bytes(0 if b in b" \t" + BREAKS else 1 for b in range(256))
 _BREAK_BYTES = bytes(1 if b in BREAKS else 0 for b in range(256))
+# Suffixes are sent with NUL between words, so that their order is that of their words. A NUL
+# in a word becomes a tab, which no word has.
+SENT, SHOWN = bytes.maketrans(b"\0 ", b"\t\0"), str.maketrans("\t\0", "\0 ")
 BITS = 1 << 26
 ROWS_A_TASK = 1 << 21
+ROWS_HELD = 1 << 20
 NO_LANGUAGE = "und"
 
 
 class Suffixes:
-    """The words of some documents, hashed with their language, and which one follows in its piece."""
+    """The words of some documents, hashed with their language, and which are followed by another in their piece."""
 
     def __init__(self, langs: pa.Array, text: bytes, offsets: np.ndarray):
         self.words = split_words(text, offsets, _WORD_BYTES)
         counts = np.diff(self.words.first)
         self.document = np.repeat(np.arange(len(counts)), counts)
         seeds = np.array([xxhash.xxh64_intdigest(x) for x in langs.to_pylist()], dtype=np.uint64)
-        self.hashes = mix(self.words.hashes() + seeds[self.document]) if len(self.document) else np.zeros(0, np.uint64)
+        self.hashes = mix(self.words.hashes() + seeds[self.document])
         piece = np.cumsum(np.frombuffer(text.translate(_BREAK_BYTES), np.int8), dtype=np.int32)[self.words.starts]
         self.followed = (piece[1:] == piece[:-1]) & (self.document[1:] == self.document[:-1])
 
     def pairs(self) -> np.ndarray:
-        """A hash for each word and its successor."""
+        """A hash for each word and the next."""
         return mix(self.hashes[:-1] + mix(self.hashes[1:]))
 
-
-def _among(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    place = hashes % np.uint64(BITS)
-    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
-
-def _frequent(texts: DataFrame, hashes: Callable[[Suffixes], np.ndarray], least: int) -> np.ndarray:
-    """A bitmap with the places of all hashes that occur ``least`` times."""
+    def counted(self, langs: pa.Array, frequent: np.ndarray, longest: int) -> pa.Table:
+        """The distinct suffixes with their counts; one without words counts all words of a document."""
+        size, place = len(self.hashes), self.pairs() % np.uint64(BITS)
+        on = np.zeros(size + longest, dtype=bool)
+        on[:len(place)] = self.followed & ((frequent[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1)
+        ahead = np.concatenate([self.hashes, np.zeros(longest, np.uint64)])
+        length, run, going = np.ones(size, np.int64), self.hashes, np.ones(size, dtype=bool)
+        for k in range(1, longest):
+            going = going & on[k - 1:k - 1 + size]
+            length += going
+            run = np.where(going, mix(run + mix(ahead[k:k + size])), run)
+        _, first, n = np.unique(run, return_index=True, return_counts=True)
+        text, starts, ends = self.words.text, self.words.starts[first], self.words.ends[first + length[first] - 1]
+        phrases = [b" ".join(text[a:b].split()).translate(SENT) for a, b in zip(starts.tolist(), ends.tolist())]
+        return pa.table({"lang": pa.concat_arrays([langs.take(pa.array(self.document[first])), langs]),
+                         "words": pa.array(phrases + [b""] * len(langs), pa.binary()).cast(pa.string()),
+                         "n": np.concatenate([n, np.diff(self.words.first)])})
+
+
+def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
+    """A bitmap with the places of all pairs of words that occur ``least`` times."""
     def scan():
         def one(langs, text, offsets):
-            found, n = np.unique(hashes(Suffixes(langs, text, offsets)), return_counts=True)
+            s = Suffixes(langs, text, offsets)
+            found, n = np.unique(s.pairs()[s.followed], return_counts=True)
             return {"hash": pa.array(found.view(np.int64)), "n": pa.array(n, pa.int64())}
         return one
 
     counts = scan_texts(texts, scan, "hash long, n long", "lang").groupBy("hash").agg(F.sum("n").alias("n"))
-    # The place of an unsigned hash; BITS divides 2^64, so the sign makes no difference.
+    # The place of an unsigned hash: BITS divides 2^64, so the sign makes no difference.
     place = F.pmod("hash", F.lit(BITS)) + 1
     rows = (counts.where(F.col("n") >= least).groupBy(F.bitmap_bucket_number(place).alias("bucket"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
@@ -79,47 +97,30 @@ def _frequent(texts: DataFrame, hashes: Callable[[Suffixes], np.ndarray], least:
 
 
 def suffixes(texts: DataFrame, longest: int, least: int) -> DataFrame:
-    """(lang, words, n, block): suffixes as far as phrases can be frequent, counted by batch.
-
-    A row without words gives the number of all words in a batch and language.
-    """
-    spark = texts.sparkSession
-    single = spark.sparkContext.broadcast(_frequent(texts, lambda s: s.hashes, least))
+    """(lang, words, n, block): suffixes as far as phrases can be frequent, counted in each task."""
+    frequent = texts.sparkSession.sparkContext.broadcast(frequent_pairs(texts, least))
 
-    def candidate_pairs(s: Suffixes) -> np.ndarray:
-        known = _among(s.hashes, single.value)
-        return s.pairs()[s.followed & known[1:] & known[:-1]]
+    def summed(tables: list[pa.Table]) -> pa.Table:
+        return pa.concat_tables(tables).group_by(["lang", "words"]).aggregate([("n", "sum")]).rename_columns(["lang", "words", "n"])
 
-    double = spark.sparkContext.broadcast(_frequent(texts, candidate_pairs, least))
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, block = [], pa.scalar(TaskContext.get().partitionId(), pa.int32())
 
-    def scan():
-        block = TaskContext.get().partitionId()
+        def sent(table: pa.Table) -> list[pa.RecordBatch]:
+            return table.append_column("block", pa.repeat(block, table.num_rows)).to_batches(max_chunksize=1 << 16)
 
-        def one(langs, text, offsets):
-            s = Suffixes(langs, text, offsets)
-            known = _among(s.hashes, single.value)
-            on = np.zeros(len(known) + longest, dtype=bool)
-            if len(known) > 1:
-                on[:len(known) - 1] = s.followed & known[1:] & known[:-1] & _among(s.pairs(), double.value)
-            length, run, going = known.astype(np.int64), s.hashes.copy(), known.copy()
-            ahead = np.concatenate([s.hashes, np.zeros(longest, np.uint64)])
-            for k in range(1, longest):
-                going &= on[k - 1:k - 1 + len(known)]
-                length += going
-                run = np.where(going, mix(run + mix(ahead[k:k + len(known)])), run)
-            rows = np.flatnonzero(known)
-            _, first, n = np.unique(run[rows], return_index=True, return_counts=True)
-            first = rows[first]
-            lower, starts, ends = s.words.text, s.words.starts[first], s.words.ends[first + length[first] - 1]
-            phrases = [lower[a:b].split() for a, b in zip(starts.tolist(), ends.tolist())]
-            total = np.bincount(s.document, minlength=len(langs))
-            return {"lang": pa.concat_arrays([langs.take(pa.array(s.document[first])), langs]),
-                    "words": pa.array(phrases + [[]] * len(langs), pa.list_(pa.string())),
-                    "n": pa.array(np.concatenate([n, total]), pa.int64()),
-                    "block": pa.array([block] * (len(first) + len(langs)), pa.int32())}
-        return one
+        for batch in batches:
+            for a, b, text, offsets in text_slices(batch.column(1)):
+                langs = batch.column(0).slice(a, b - a)
+                held.append(Suffixes(langs, text, offsets).counted(langs, frequent.value, longest))
+                if sum(t.num_rows for t in held) > ROWS_HELD:
+                    held = [summed(held)]
+                    if held[0].num_rows > ROWS_HELD // 2:
+                        yield from sent(held.pop())
+        if held:
+            yield from sent(summed(held))
 
-    return scan_texts(texts, scan, "lang string, words array<string>, n long, block int", "lang")
+    return texts.mapInArrow(scan, "lang string, words string, n long, block int")
 
 
 def equal_partitions(keys: np.ndarray, weights: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
@@ -154,10 +155,11 @@ def equal_partitions(keys: np.ndarray, weights: np.ndarray, least: int) -> Itera
 def phrase_counts(found: DataFrame, longest: int, least: int) -> DataFrame:
     """lang, phrase, size and n of every phrase of up to ``longest`` words that occurs ``least`` times."""
     def count(batches):
-        table = pa.Table.from_batches(batches, schema=None) if (batches := list(batches)) else None
-        if not table or not table.num_rows:
+        batches = [b for b in batches if b.num_rows]
+        if not batches:
             return
-        lists = table["words"].combine_chunks()
+        table = pa.Table.from_batches(batches)
+        lists = pc.split_pattern(table["words"].combine_chunks(), "\0")
         names = pa.concat_arrays([table["lang"].combine_chunks(), lists.flatten()]).dictionary_encode()
         rank = np.empty(len(names.dictionary), np.int32)  # number words in the order of their bytes
         rank[pc.sort_indices(names.dictionary).to_numpy()] = np.arange(len(rank))
@@ -169,13 +171,14 @@ def phrase_counts(found: DataFrame, longest: int, least: int) -> DataFrame:
         keys[row, np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + 1] = codes[len(sizes):]
         runs = [r for r in equal_partitions(keys, table["n"].to_numpy(), least) if r[1] > 1]
         rows = table.select(["lang", "words"]).take(pa.array([r[0] for r in runs], pa.int64())).to_pydict()
+        phrases = ["\0".join(w.split("\0", d - 1)[:d - 1]).translate(SHOWN) for w, (_, d, _) in zip(rows["words"], runs)]
         yield pa.RecordBatch.from_pydict({
             "lang": pa.array(rows["lang"], pa.string()),
-            "phrase": pa.array([" ".join(w[:d - 1]) for w, (_, d, _) in zip(rows["words"], runs)], pa.string()),
+            "phrase": pa.array(phrases, pa.string()),
             "size": pa.array([d - 1 for _, d, _ in runs], pa.int32()), "n": pa.array([n for *_, n in runs], pa.int64())})
 
     tasks = -(-found.count() // ROWS_A_TASK) or 1
-    routed = found.where(F.size("words") > 0).repartitionByRange(tasks, "lang", "words", "block").select("lang", "words", "n")
+    routed = found.where("words != ''").repartitionByRange(tasks, "lang", "words", "block").select("lang", "words", "n")
     parts = routed.mapInArrow(count, "lang string, phrase string, size int, n long")
     return parts.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
@@ -207,7 +210,7 @@ def collocations(docs: DataFrame, longest: int = 5, least: int = 100, covered: i
     texts = docs.select(F.coalesce(lang_col, F.lit(NO_LANGUAGE)).alias("lang"), F.col(text_col).alias("text"))
     found = written(suffixes(texts, longest, least), "suffixes")
     phrases = written(phrase_counts(found, longest, least), "phrases")
-    totals = found.where(F.size("words") == 0).groupBy("lang").agg(F.sum("n").alias("n"))
+    totals = found.where("words = ''").groupBy("lang").agg(F.sum("n").alias("n"))
     inner = F.expr("""flatten(transform(sequence(2, size - 1), s -> transform(sequence(1, size - s + 1),
                       i -> array_join(slice(split(phrase, ' '), i, s), ' '))))""")
     longer = phrases.where("size > 2").select("lang", F.explode(inner).alias("phrase"), F.col("n").alias("outer"))
