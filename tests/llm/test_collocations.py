@@ -48,7 +48,7 @@ def documents(seed, n):
     return rows + rows[:5]
 
 
-@pytest.mark.parametrize("rows_a_task, covered, top", [(1 << 21, 100, 2000), (40, 60, 7)])
+@pytest.mark.parametrize("rows_a_task, covered, top", [(1 << 19, 100, 2000), (40, 60, 7)])
 def test_equals_plain_count(spark, monkeypatch, rows_a_task, covered, top):
     monkeypatch.setattr(C, "ROWS_A_TASK", rows_a_task)
     rows = documents(3, 300)
