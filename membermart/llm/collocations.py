@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from membermart.llm.tables import read_table, scan_texts
-from membermart.llm.words import mix, split_words, text_slices
+from membermart.llm.words import SLICE_BYTES, mix, split_words, text_slices
 from membermart.session import written
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -110,7 +110,7 @@ def suffixes(texts: DataFrame, longest: int, least: int) -> DataFrame:
             return table.append_column("block", pa.repeat(block, table.num_rows)).to_batches(max_chunksize=1 << 16)
 
         for batch in batches:
-            for a, b, text, offsets in text_slices(batch.column(1)):
+            for a, b, text, offsets in text_slices(batch.column(1), SLICE_BYTES // 2):
                 langs = batch.column(0).slice(a, b - a)
                 held.append(Suffixes(langs, text, offsets).counted(langs, frequent.value, longest))
                 if sum(t.num_rows for t in held) > ROWS_HELD:

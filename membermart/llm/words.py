@@ -75,8 +75,8 @@ def hash_slices(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
     return h
 
 
-def text_slices(column: pa.Array) -> Iterator[tuple[int, int, bytes, np.ndarray]]:
-    """Cut a text column into runs of rows of about SLICE_BYTES.
+def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, bytes, np.ndarray]]:
+    """Cut a text column into runs of rows of about ``size`` bytes.
 
     Yields (first row, end row, text bytes, offsets into them); a longer text gets
     a run of its own. Null texts count as empty.
@@ -91,7 +91,7 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, int, bytes, np.ndarray]
     data = column.buffers()[2]
     row = 0
     while row < n:
-        end = int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1
+        end = int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1
         end = min(max(end, row + 1), n)
         a, b = int(offsets[row]), int(offsets[end])
         text = data[a:b].to_pybytes() if b > a else b""
