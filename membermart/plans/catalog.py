@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from membermart.plans.batch import build_warehouse
-from membermart.sources.storage import EMPTY_VALUE, current_path
+from membermart.sources.storage import EMPTY_VALUE, current_path, stored_schema
 from membermart.sources.warehouse import Warehouse
 
 # Warehouse table and its name in the catalog.
@@ -36,7 +36,7 @@ def register_table(spark: SparkSession, wh: Warehouse, table: str, name: str) ->
     path, schema, parts = current_path(spark, wh.path(table)), wh.schema(table), wh.partitioning(table)
     files = f"{name}_{hashlib.sha256(path.encode()).hexdigest()[:12]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.partition('.')[0]}")
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stored_schema(schema, parts))
     spark.sql(f"CREATE TABLE IF NOT EXISTS {files} ({columns}) USING parquet "
               f"PARTITIONED BY ({', '.join(parts)}) LOCATION '{path}'")
     spark.sql(f"MSCK REPAIR TABLE {files} SYNC PARTITIONS")

@@ -4,15 +4,15 @@
 uid that paid on the day and never closes older ones. ``scd2_merge`` is the
 job as intended: per (uid, website) it replaces the day's versions and ends
 every version on the next version's start, so it is safe to rerun and to
-apply days late or out of order. ``scd2_replay_job`` applies every daily
-batch in turn, writing the history after each day and resuming after the
+apply days late or out of order. ``merge_days`` does the same to the stored
+table and writes only the buckets of members that a day touches.
+``scd2_replay_job`` applies every daily batch in turn, and goes on after the
 last finished day when restarted.
 """
 
 from __future__ import annotations
 
 import datetime
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,7 +24,9 @@ from membermart.operators.transforms import latest_row_per_key
 from membermart.operators.versions import close_versions, last_two_versions, number_versions
 from membermart.plans import loads
 from membermart.sources import feeds
-from membermart.sources.storage import is_complete, read_table, rewrite_table, write_table
+from membermart.session import written
+from membermart.sources.storage import (is_complete, partition_key, read_stored, read_table, replace_partitions,
+                                        rewrite_table, write_table)
 from membermart.sources.warehouse import Warehouse
 
 KEYS = ["uid", "website"]
@@ -129,14 +131,36 @@ def scd2_replay(history: DataFrame, payments: DataFrame, tiers: DataFrame) -> Da
 
 def write_history(spark: SparkSession, wh: Warehouse, result: DataFrame) -> DataFrame:
     """Replace the stored history with a result that may read it."""
-    return rewrite_table(spark, result, wh.path("history"), schemas.HISTORY_SCHEMA, ("website",))
+    return rewrite_table(spark, wh.bucketed(result), wh.path("history"), wh.schema("history"), wh.partitioning("history"))
+
+
+def store_history(spark: SparkSession, wh: Warehouse, rows: DataFrame) -> DataFrame:
+    """Write the first rows of a warehouse's history."""
+    write_table(wh.bucketed(rows), wh.path("history"), wh.partitioning("history"))
+    return wh.read(spark, "history")
+
+
+def merge_days(spark: SparkSession, wh: Warehouse, payments: DataFrame, tiers: DataFrame, days) -> None:
+    """Merge days into the stored history as ``scd2_merge_days`` does, bucket by bucket.
+
+    Only buckets with a version that starts on one of the days, before or after, are read
+    whole and replaced. The files of all others stay. Merging a day again changes nothing.
+    """
+    path, parts = wh.path("history"), wh.partitioning("history")
+    starts, key = [_date_of(d) for d in days], partition_key(parts)
+    stored = read_stored(spark, path, wh.schema("history"), parts)
+    fresh = written(wh.bucketed(day_versions(payments.filter(F.col("time").isin(*days)), reduce_tiers(tiers))), "day-versions")
+    begun = stored.filter(F.col("start_time").isin(*starts)).select(key.alias("key"))
+    touched = [r["key"] for r in begun.union(fresh.select(key.alias("key"))).distinct().collect()]
+    if touched:
+        kept = stored.filter(key.isin(touched) & (F.col("start_time").isNull() | ~F.col("start_time").isin(*starts)))
+        replace_partitions(spark, close_versions(kept.unionByName(fresh), KEYS), path, wh.schema("history"), parts, touched)
 
 
 def import_history(spark: SparkSession, source_dir: str, wh: Warehouse) -> DataFrame:
     """Store the history left by the old job as the warehouse's typed history table."""
     raw = feeds.pay_history(spark, source_dir)
-    write_table(read_history(raw), wh.path("history"), ("website",), None, replace="table")
-    return wh.read(spark, "history")
+    return store_history(spark, wh, read_history(raw))
 
 
 def _loaded_facts(spark: SparkSession, source_dir: str, wh: Warehouse, write: bool = False):
@@ -160,9 +184,9 @@ def history_append_job(spark: SparkSession, source_dir: str, day: str = "2026061
 def scd2_merge_job(spark: SparkSession, source_dir: str, day: str = "20260615") -> DataFrame:
     """Merge ``day`` into the imported history as closed, dated versions."""
     wh = Warehouse.fresh(spark, "scd2-merge")
-    history = import_history(spark, source_dir, wh)
-    payments, tiers = _loaded_facts(spark, source_dir, wh)
-    return write_history(spark, wh, scd2_merge(history, payments, tiers, day))
+    import_history(spark, source_dir, wh)
+    merge_days(spark, wh, *_loaded_facts(spark, source_dir, wh), [day])
+    return wh.read(spark, "history")
 
 
 def _progress_path(wh: Warehouse, job: str) -> str:
@@ -187,44 +211,27 @@ def batch_days(payments: DataFrame) -> list:
     return sorted(r.time for r in payments.select("time").distinct().collect())
 
 
-def _snapshots(wh: Warehouse, job: str, payments: DataFrame, tiers: DataFrame, days) -> dict:
-    """The snapshot folder of each day, named for the rows merged up to that day.
-
-    A late row changes the names of its day and all later ones, so their
-    snapshots are made anew; the others are found again.
-    """
+def _day_marks(payments: DataFrame, tiers: DataFrame) -> dict[str, str]:
+    """For each day a text that changes with its payments, or with any tier."""
     def mark(df: DataFrame):
-        return F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).alias("mark")
-    seen, out = tiers.agg(mark(tiers)).first()["mark"], {}
-    marks = {r["time"]: r["mark"] for r in payments.groupBy("time").agg(mark(payments)).collect()}
-    for day in days:
-        seen = hashlib.sha256(f"{seen}|{day}|{marks.get(day)}".encode()).hexdigest()[:16]
-        out[day] = wh.staging_path("history", f"{job}-{day}-{seen}")
-    return out
+        return F.concat_ws("-", F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).alias("mark")
+    tier_mark = tiers.agg(mark(tiers)).first()["mark"]
+    return {r["time"]: f"{r['time']}-{r['mark']}-{tier_mark}" for r in payments.groupBy("time").agg(mark(payments)).collect()}
 
 
 def replay_days(spark: SparkSession, wh: Warehouse, payments: DataFrame, tiers: DataFrame,
                 days, job: str = "scd2_replay") -> DataFrame:
-    """Merge each day into the history in order, resumable after a stop.
+    """Merge each day into the history, resumable after a stop.
 
-    After every day the merged history is written as that day's snapshot,
-    built from the previous day's snapshot; a finished snapshot is the
-    progress record, so a restart skips to the first day without one. The
-    history table is replaced from the last snapshot at the end. Nothing is
-    ever overwritten while it is being read, and each day costs one write.
+    A day counts as finished with the rows that it had. So a restart goes on with the first
+    day that is left, and after late rows only their own day is merged again; as days can be
+    merged in any order, the result is that of a new replay.
     """
-    previous = None
-    for day, snap in _snapshots(wh, job, payments, tiers, days).items():
-        if not is_complete(spark, snap):
-            base = wh.read(spark, "history") if previous is None else \
-                read_table(spark, previous, schemas.HISTORY_SCHEMA, ("website",))
-            merged = scd2_merge(base, payments, tiers, day)
-            write_table(merged.select(*schemas.HISTORY_COLUMNS), snap, ("website",), None,
-                        replace="table")
-        previous = snap
-    if previous is not None:
-        last = read_table(spark, previous, schemas.HISTORY_SCHEMA, ("website",))
-        write_history(spark, wh, last)
+    marks, done = _day_marks(payments, tiers), finished_days(spark, wh, job)
+    for day in days:
+        if day in marks and marks[day] not in done:
+            merge_days(spark, wh, payments, tiers, [day])
+            mark_finished(spark, wh, job, marks[day])
     return wh.read(spark, "history")
 
 

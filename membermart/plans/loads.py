@@ -18,7 +18,7 @@ from membermart import functions as MF
 from membermart import schemas
 from membermart.operators.transforms import split_rejects
 from membermart.sources import feeds
-from membermart.sources.storage import current_path, rewrite_table, write_table
+from membermart.sources.storage import compact_partitions, current_path, write_table
 from membermart.sources.warehouse import Warehouse
 
 # Files per partition: facts are written by at most two tasks per partition,
@@ -183,11 +183,13 @@ def reload_payment_day_job(spark: SparkSession, source_dir: str, day: str = "202
 
 
 def compact_table(spark: SparkSession, wh: Warehouse, table: str) -> DataFrame:
-    """Rewrite a fact table so that each partition has at most two files; no row changes.
+    """Give each partition of a fact table at most two files; no row changes.
 
-    The rewrite makes a new version of the table, so stopping midway loses no partition.
+    Partitions that have no more keep their files. A run that stops midway loses no rows, and
+    the next one goes on with the partitions that are left.
     """
-    return rewrite_table(spark, wh.read(spark, table), wh.path(table), wh.schema(table), wh.partitioning(table), FACT_FILES)
+    compact_partitions(spark, wh.path(table), wh.schema(table), wh.partitioning(table), FACT_FILES)
+    return wh.read(spark, table)
 
 
 def feed_preview_job(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame:

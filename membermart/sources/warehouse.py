@@ -6,13 +6,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from membermart import schemas
 from membermart.session import new_work_dir
 from membermart.sources.storage import read_table
 
-# Table name -> (layer, schema, partition columns).
+# Table name -> (layer, schema, partition columns). Those outside the schema only arrange the files.
 TABLES = {
     "member": ("bdl", schemas.text_schema(schemas.MEMBER_COLUMNS), ("time", "website")),
     "registration": ("bdl", schemas.text_schema(schemas.REGISTRATION_COLUMNS), ("time", "website")),
@@ -22,16 +23,21 @@ TABLES = {
     "website": ("bdl", schemas.text_schema(schemas.WEBSITE_COLUMNS), ("website",)),
     "wxtype": ("bdl", schemas.text_schema(schemas.WXTYPE_COLUMNS), ("website",)),
     "wide": ("idl", schemas.WIDE_SCHEMA, ("website",)),
-    "history": ("idl", schemas.HISTORY_SCHEMA, ("website",)),
+    "history": ("idl", schemas.HISTORY_SCHEMA, ("website", "bucket")),
     "member_current": ("idl", schemas.text_schema(schemas.MEMBER_COLUMNS), ("website",)),
 }
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A warehouse rooted at one folder on shared storage."""
+    """A warehouse rooted at one folder on shared storage.
+
+    A website's history is spread over ``history_buckets`` folders by member, so that a change of
+    few members leaves most files alone. The number can't change once the table has rows.
+    """
 
     root: str
+    history_buckets: int = 8
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str = "warehouse") -> "Warehouse":
@@ -56,3 +62,8 @@ class Warehouse:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return read_table(spark, self.path(table), self.schema(table), self.partitioning(table))
+
+    def bucketed(self, history: DataFrame) -> DataFrame:
+        """History rows with the bucket that keeps all versions of their member and website."""
+        bucket = F.pmod(F.xxhash64("uid", "website"), F.lit(self.history_buckets))
+        return history.withColumn("bucket", F.lpad(bucket.cast("string"), 4, "0"))

@@ -172,7 +172,7 @@ def stream_history_merge(spark: SparkSession, folders: StreamFolders, wh: Wareho
 
     ``wh`` must hold the history and the VIP tier table. Each batch's loaded
     rows are kept under (time, batch) partitions; the days it touches are
-    then merged again from all their rows so far, through a staged rewrite.
+    then merged again from all their rows so far.
     """
     rows_path = folders.output("history_rows")
     rows_schema = T.StructType(schemas.text_schema(schemas.PAYMENT_COLUMNS).fields
@@ -185,8 +185,7 @@ def stream_history_merge(spark: SparkSession, folders: StreamFolders, wh: Wareho
         if days:
             write_table(good, rows_path, ("time", "batch_id"), None, replace="partitions")
             rows = spark.read.schema(rows_schema).parquet(rows_path).filter(F.col("time").isin(*days))
-            merged = H.scd2_merge_days(wh.read(spark, "history"), rows, wh.read(spark, "vip_level"), days)
-            H.write_history(spark, wh, merged)
+            H.merge_days(spark, wh, rows, wh.read(spark, "vip_level"), days)
         good.unpersist()
 
     _foreach_batch(landed(spark, folders, PAYMENT_FEED_SCHEMA), folders, "history_merge", merge)

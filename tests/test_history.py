@@ -88,6 +88,28 @@ def test_replay_order_free_and_resumable(spark, sf001):
     assert spark_rows(again)[1] == spark_rows(H.scd2_replay(hist, with_late, v).select(*again.columns))[1]
 
 
+def test_a_merge_leaves_untouched_buckets(spark):
+    hist, pays, tiers = _case(spark)
+    wh = Warehouse.fresh(spark, "test-buckets")
+    others = spark.range(100, 200).select(F.col("id").cast("string").alias("uid"), F.lit(1).cast("decimal(38,4)").alias("paymoney"),
+                                          F.lit("1").alias("vip_level"), F.lit(D9).alias("start_time"),
+                                          F.lit(OPEN_END).alias("end_time"), F.lit("web0").alias("website"))
+    H.store_history(spark, wh, hist.union(others))
+
+    def files():
+        return {r.f for r in spark.read.parquet(wh.path("history")).select(F.input_file_name().alias("f")).distinct().collect()}
+
+    before = files()
+    expected = H.scd2_merge(wh.read(spark, "history"), pays, tiers, "20190710").collect()
+    for _ in range(2):
+        H.merge_days(spark, wh, pays, tiers, ["20190710"])
+        assert sorted(wh.read(spark, "history").collect()) == sorted(expected)
+        assert len(before - files()) == 1 and len(before) == wh.history_buckets
+    # A rerun without the day's payments takes its versions back.
+    H.merge_days(spark, wh, pays.limit(0), tiers, ["20190710"])
+    assert sorted(wh.read(spark, "history").collect()) == sorted(hist.union(others).collect())
+
+
 def test_merged_versions_never_overlap(spark, odd):
     hist = H.read_history(spark.read.parquet(f"{odd}/pay_history.parquet"))
     out = H.scd2_replay(hist, loads.loaded(spark, odd, "payment"), loads.loaded(spark, odd, "vip_level"))
