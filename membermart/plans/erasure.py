@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from membermart.plans.batch import build_warehouse
+from membermart.plans.batch import build_warehouse, wide_work_tables
 from membermart.plans.loads import FACT_FILES
-from membermart.session import hadoop_path
 from membermart.sources.storage import erase_rows
 from membermart.sources.warehouse import Warehouse
 
@@ -16,17 +15,11 @@ REPORTED = ("member", "registration", "payment", "wide", "history")
 FACTS = ("member", "registration", "payment")
 
 
-def _snapshots(spark: SparkSession, wh: Warehouse) -> list[str]:
-    """Folders in which the history replay keeps the table as it was after each day."""
-    where, store = hadoop_path(spark, wh.staging_path("history", ""))
-    return [f.getPath().toString() for f in store.listStatus(where)] if store.exists(where) else []
-
-
 def erase_member(spark: SparkSession, wh: Warehouse, uid: str) -> DataFrame:
     """Remove every row of a member, on all websites and dates; rows removed and left per table.
 
-    The member also goes from rows set aside, older table versions and history snapshots.
-    Partitions without the member are not written again.
+    The member also goes from rows set aside, older table versions and what the incremental
+    wide table keeps. Partitions without the member are not written again.
     """
     doomed, report = F.col("uid") == uid, []
     for table in (*REPORTED, "member_current"):
@@ -37,8 +30,9 @@ def erase_member(spark: SparkSession, wh: Warehouse, uid: str) -> DataFrame:
             erase_rows(spark, wh.quarantine_path(table), schema, ("time",), doomed)
         if table in REPORTED:
             report.append((table, found["removed"], found["n"] - found["removed"]))
-    for folder in _snapshots(spark, wh):
-        erase_rows(spark, folder, wh.schema("history"), wh.partitioning("history"), doomed)
+    erase_rows(spark, wh.quarantine_path("history"), wh.schema("history"), (), doomed)
+    for folder, schema, parts in wide_work_tables(wh):
+        erase_rows(spark, folder, schema, parts, doomed)
     return spark.createDataFrame(report, "table_name string, removed_rows long, remaining_rows long")
 
 

@@ -33,11 +33,12 @@ class Warehouse:
     """A warehouse rooted at one folder on shared storage.
 
     A website's history is spread over ``history_buckets`` folders by member, so that a change of
-    few members leaves most files alone. The number can't change once the table has rows.
+    few members leaves most files alone. A large history wants more of them; the number can't
+    change once the table has rows.
     """
 
     root: str
-    history_buckets: int = 8
+    history_buckets: int = 4
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str = "warehouse") -> "Warehouse":
