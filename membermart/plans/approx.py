@@ -16,9 +16,12 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_payers(payments: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
-    """Estimated distinct payers per (time, website) from a mergeable sketch."""
+    """Estimated distinct payers per (time, website) from a mergeable sketch.
+
+    The sketch leaves out empty text, so every id gets a character in front.
+    """
     return payments.groupBy("time", "website").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("uid", size)).cast("double").alias("payers_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("u"), "uid"), size)).cast("double").alias("payers_estimate"))
 
 
 def frequent_payers(payments: DataFrame, share: float = 0.01) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,8 @@ def register_table(spark: SparkSession, wh: Warehouse, table: str, name: str) ->
 
     The files are declared as a partitioned external table of their own, so filters still
     prune folders. The name is a view on it that gives empty text back as it was loaded.
-    A name that already belongs to a real table is an error; nothing is dropped.
+    A name that already belongs to a real table is an error. Declarations of older versions
+    are dropped; their files stay.
     """
     path, schema, parts = current_path(spark, wh.path(table)), wh.schema(table), wh.partitioning(table)
     files = f"{name}_{hashlib.sha256(path.encode()).hexdigest()[:12]}"
@@ -43,6 +45,10 @@ def register_table(spark: SparkSession, wh: Warehouse, table: str, name: str) ->
     shown = ", ".join(f"IF(`{f.name}` = '{EMPTY_VALUE}', '', `{f.name}`) AS `{f.name}`" if f.name in parts
                       else f"`{f.name}`" for f in schema)
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {shown} FROM {files}")
+    database, _, short = name.partition(".")
+    for row in spark.sql(f"SHOW TABLES IN {database}").collect():
+        if re.fullmatch(f"{short}_[0-9a-f]{{12}}", row["tableName"]) and f"{database}.{row['tableName']}" != files:
+            spark.sql(f"DROP TABLE {database}.{row['tableName']}")
 
 
 def describe_table(spark: SparkSession, name: str, partition_by) -> DataFrame:

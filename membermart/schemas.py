@@ -88,3 +88,8 @@ HISTORY_SCHEMA = T.StructType([
     T.StructField("end_time", T.DateType(), True),
     T.StructField("website", T.StringType(), True),
 ])
+
+CUBE_SCHEMA = T.StructType([
+    *text_schema(["grouped_by", "website", "regsourcename", "memberlevel", "vip_level"]),
+    T.StructField("members", T.LongType()), T.StructField("members_with_revenue", T.LongType()),
+    T.StructField("revenue", T.DecimalType(38, 4))])

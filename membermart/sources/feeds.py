@@ -18,26 +18,6 @@ def source_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_json_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """JSON lines with an inferred schema (one extra pass; for exploration only)."""
-    return spark.read.json(path)
-
-
-def read_feed(spark: SparkSession, path: str, fields, corrupt_column: str | None = None) -> DataFrame:
-    """JSON lines bound by name to an all-text record; extra fields are ignored.
-
-    With ``corrupt_column`` the raw text of lines that do not parse is kept in
-    that column, so callers can set them aside.
-    """
-    schema = schemas.text_schema(fields)
-    reader = spark.read.schema(schema)
-    if corrupt_column:
-        schema = schemas.text_schema(list(fields) + [corrupt_column])
-        reader = (spark.read.schema(schema).option("mode", "PERMISSIVE")
-                  .option("columnNameOfCorruptRecord", corrupt_column))
-    return reader.json(path)
-
-
 def member_feed(spark, source_dir):
     return source_table(spark, source_dir, "member_feed")
 

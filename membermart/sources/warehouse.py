@@ -24,6 +24,7 @@ TABLES = {
     "wxtype": ("bdl", schemas.text_schema(schemas.WXTYPE_COLUMNS), ("website",)),
     "wide": ("idl", schemas.WIDE_SCHEMA, ("website",)),
     "history": ("idl", schemas.HISTORY_SCHEMA, ("website", "bucket")),
+    "cube": ("adl", schemas.CUBE_SCHEMA, ("grouped_by",)),
     "member_current": ("idl", schemas.text_schema(schemas.MEMBER_COLUMNS), ("website",)),
 }
 
