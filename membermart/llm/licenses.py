@@ -19,6 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from membermart.llm.tables import read_table, scan_texts
 from membermart.llm.words import ALPHANUMERIC, mix, split_words
 
+#: The standard notice of the GNU licences: what it covers, the licence's name and its version.
+_FREE = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
+         "published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+#: Names that tags give to licences.
+TAGS = ("0BSD AGPL-3.0-only AGPL-3.0-or-later Apache-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC0-1.0 CC-BY-4.0 CC-BY-SA-4.0 EPL-2.0 "
+        "GPL-2.0-only GPL-2.0-or-later GPL-3.0-only GPL-3.0-or-later ISC LGPL-2.1-only LGPL-2.1-or-later LGPL-3.0-only "
+        "LGPL-3.0-or-later MIT MPL-2.0 Unlicense Zlib")
+TAG = "tag:"
 #: Notices to look for, by licence; other wordings of a licence's notice have a suffix.
 TEMPLATES = {
     "agpl-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
@@ -33,6 +41,11 @@ TEMPLATES = {
                          "License.",
     "cc-by-sa-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     "cc-by-sa-4.0-short": "Licensed under CC BY-SA 4.0.",
+    "agpl-3.0-notice": _FREE.format("program", "Affero General", "3"),
+    "gpl-2.0-notice": _FREE.format("program", "General", "2"),
+    "gpl-3.0-notice": _FREE.format("program", "General", "3"),
+    "lgpl-2.1-notice": _FREE.format("library", "Lesser General", "2.1"),
+    "lgpl-3.0-notice": _FREE.format("library", "Lesser General", "3"),
     "gpl-2.0": "This work is licensed under the GNU General Public License, version 2.",
     "gpl-3.0": "This work is licensed under the GNU General Public License, version 3.",
     "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
@@ -44,6 +57,7 @@ TEMPLATES = {
                       "and associated documentation files",
     "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
+TEMPLATES |= {f"{TAG}{name}": f"SPDX-License-Identifier: {name}" for name in TAGS.split()}
 #: Words that tell licences apart: a notice has the same ones as its template, in the same order.
 TELLING = ("0 1 2 3 4 5 affero alike apache bsd commercial isc lesser library mit mozilla nc nd noderivatives "
            "noncommercial sa sharealike")
@@ -103,7 +117,8 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, id_col
                   text_col: str = "text") -> DataFrame:
     """doc_id, license, coverage, start and end (in characters) of every notice found.
 
-    Words are compared without case and punctuation. Documents without notices have no row.
+    Words are compared without case and punctuation. Documents without notices have no row, and
+    neither have null texts; repeated rows are reported each time. A tag counts only if complete.
     """
     def scan():
         texts = {name: text.encode() for name, text in templates.items()}
@@ -133,14 +148,20 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, id_col
                     low = max(int(found.first[d]), start - BAND - 1, done.get((d, name), 0))
                     own = hashes[low:min(int(found.first[d + 1]), start + len(pattern) + BAND + 1)].tolist()
                     matched, first, end = align(pattern, own, start - low)
-                    if (matched >= LEAST_COVERAGE * len(pattern)
+                    if (matched >= (1 if name.startswith(TAG) else LEAST_COVERAGE) * len(pattern)
                             and [w for w in own[first:end] if w in telling] == told[name]):
                         done[d, name] = low + end
                         notices.append((low + first, low + end, matched, name, d))
+            place, characters = (-1, 0), 0  # how far the characters of which document are counted
             for first, end, matched, name, d in best_apart(notices):
                 a, b, c = int(offsets[d]), int(found.starts[first]), int(found.ends[end - 1])
-                skipped = len(text[a:b].decode())
-                out.append((d, name, matched / len(patterns[name]), skipped, skipped + len(text[b:c].decode())))
+                if place[0] == d:
+                    a = place[1]
+                else:
+                    characters = 0
+                start = characters + len(text[a:b].decode())
+                place, characters = (d, c), start + len(text[b:c].decode())
+                out.append((d, name, matched / len(patterns[name]), start, characters))
             rows = list(zip(*out)) or [()] * 5
             return {"doc_id": ids.take(pa.array(rows[0], pa.int64())), "license": pa.array(rows[1], pa.string()),
                     "coverage": pa.array(rows[2], pa.float64()), "start": pa.array(rows[3], pa.int64()),

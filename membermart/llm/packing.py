@@ -45,6 +45,29 @@ def load_encoding(ranks_file: str):
                              special_tokens={"<|endoftext|>": len(ranks)})
 
 
+@lru_cache(maxsize=2)
+def _load_tokenizer(ranks_file: str):
+    from tokenizers import Tokenizer
+    return Tokenizer.from_file(os.path.splitext(ranks_file)[0] + ".json")
+
+
+def token_ids(ranks_file: str, text: str, special: bool = True) -> np.ndarray:
+    """Token ids of a text; with ``special``, the text ``<|endoftext|>`` is one token.
+
+    A text with a very long run of white space is too much for the faster encoder and goes to a
+    slower one with the same vocabulary, read from the ``.json`` file beside the ranks.
+    """
+    encoding = load_encoding(ranks_file)
+    try:
+        return encoding.encode_to_numpy(text, **({"allowed_special": "all"} if special else {"disallowed_special": ()}))
+    except ValueError:
+        ids = np.array(_load_tokenizer(ranks_file).encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+    if special or not (ids == encoding.eot_token).any():
+        return ids
+    plain = np.array(encoding.encode_ordinary("<|endoftext|>"), dtype=np.uint32)
+    return np.concatenate([part for i in ids.tolist() for part in ((plain if i == encoding.eot_token else [i]),)]).astype(np.uint32)
+
+
 def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = SEQUENCE_TOKENS,
                  end_id: int = END_OF_DOCUMENT, keep_ids: bool = True) -> DataFrame:
     """Tokenise whole documents and cut those longer than ``capacity``.
@@ -56,14 +79,13 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = SEQUENCE_TOKE
     its length in its task, and the task) and, with ``keep_ids``, input_ids.
     """
     def scan():
-        encoding, block, seen = load_encoding(ranks_file), TaskContext.get().partitionId(), {}
+        block, seen = TaskContext.get().partitionId(), {}
 
         def one(ids, text, offsets):
             out = {k: [] for k in ("row", "piece", "start", "length", "crc", "slot")}
             parts = []
             for row, doc in enumerate(strings(text, offsets)):
-                tokens = np.append(encoding.encode_to_numpy(doc, allowed_special="all"),
-                                   np.uint32(end_id)).astype("<u4")
+                tokens = np.append(token_ids(ranks_file, doc), np.uint32(end_id)).astype("<u4")
                 first = len(tokens) % capacity or capacity
                 for piece, end in enumerate(range(first, len(tokens) + 1, capacity)):
                     start = max(0, end - capacity) if piece else 0

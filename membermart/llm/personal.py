@@ -5,7 +5,8 @@ Words beside them may still identify the same person after masking, for instance
 that only ever appears with one phone number. How much a word reveals is estimated from
 the corpus: the information that its presence gives about the protected value, as a share
 of the value's own information content, both from the number of documents they occur in.
-Words at or above a threshold are reported with the value, and masked with it.
+Words at or above a threshold are reported with the value, and ``sanitised`` puts a general
+term in the place of both.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from membermart.llm.spans import SPANS, documents_with, listed, of_kinds
+from membermart.llm.spans import SPANS, documents_with, listed, of_kinds, without_spans
 from membermart.llm.tables import read_table, scan_texts
 from membermart.llm.words import ALPHANUMERIC, hash_slices, split_words
 from membermart.session import written
@@ -65,7 +66,7 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
     """Protected values in the order of KINDS, then by start."""
     found = [("email", a, b) for a, b in emails(text)]
     found += [("ip", *m.span()) for m in IP.finditer(text)
-              if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+              if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split("."))]
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 13 <= len(digits) <= 19 and passes_luhn(digits):
@@ -81,12 +82,17 @@ def _hash(*parts: bytes) -> int:
 def nearby_words(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
     """Words close to each protected value, with the value, the context's hash and the word's place."""
     places = [m.span() for m in WORD.finditer(text)]
-    starts, out = [a for a, _ in places], []
-    covered = [(a, b) for _, a, b in spans]
+    starts, out, taken = [a for a, _ in places], [], []
+    for _, a, b in sorted(spans, key=lambda s: s[1:]):  # stretches of protected values, apart and in order
+        if taken and a <= taken[-1][1]:
+            taken[-1] = taken[-1][0], max(b, taken[-1][1])
+        else:
+            taken.append((a, b))
+    free = lambda a, b: not (i := bisect_left(taken, (b,))) or taken[i - 1][1] <= a
     for kind, a, b in spans:
         i, j = bisect_left(starts, a), bisect_left(starts, b)
         near = [p for p in places[max(0, i - NEAR_WORDS):i] + places[j:j + NEAR_WORDS]
-                if not any(x < p[1] and p[0] < y for x, y in covered)]
+                if free(*p)]
         words = [text[x:y].encode().lower() for x, y in near]
         value, context = _hash(kind.encode(), text[a:b].encode()), _hash(*words)
         out += [{"value": value, "context": context, "start": x, "end": y, "word": word}
@@ -199,6 +205,17 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     return plain.union(marked.select("doc_id", F.concat("spans", F.coalesce("more", F.array().cast(SPANS)))))
 
 
+def sanitised(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The documents with every protected value and revealing word replaced by its kind in brackets.
+
+    All other columns and rows stay as they are, and so do texts without personal data.
+    """
+    row = F.struct(*docs.columns)
+    found = find_personal_data(docs.select(row.alias("doc_id"), F.col(text_col).alias("text")))
+    clean = without_spans(F.col("doc_id")[text_col], F.col("spans"))
+    return found.select(*[(clean if c == text_col else F.col("doc_id")[c]).alias(c) for c in docs.columns])
+
+
 def personal_data_report(docs: DataFrame) -> DataFrame:
     """Counts per kind, a checksum of the protected values' spans, and all spans as text."""
     spans = F.col("spans")

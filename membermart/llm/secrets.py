@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections.abc import Iterable
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,10 +36,12 @@ ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-# A name may end a longer one, as in secret_access_key or dbUser, and a value is taken whole.
-LOGIN = re.compile(r"(?:user(?:name)?|login|client_?id|account)[\"']?\x20?[:=]\x20?[\"']?([A-Za-z0-9._@-]{3,})",
+# A name may end a longer one, as in secret_access_key or dbUser, but not a plain word such as turkey.
+# A value is taken whole.
+_NAME = r"(?-i:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))"
+LOGIN = re.compile(_NAME + r"(?:user(?:name)?|login|client_?id|account)[\"']?\x20?[:=]\x20?[\"']?([A-Za-z0-9._@-]{3,})",
                    re.IGNORECASE | re.ASCII)
-KEY = re.compile(r"(?:pass|pwd|key|auth|credential)[\"']?\x20?[:=]\x20?[\"']?([A-Za-z0-9+/_.=-]{6,})",
+KEY = re.compile(_NAME + r"(?:pass|pwd|key|auth|credential)[\"']?\x20?[:=]\x20?[\"']?([A-Za-z0-9+/_.=-]{6,})",
                  re.IGNORECASE | re.ASCII)
 ENDPOINT = re.compile(r"\b[a-z][a-z0-9+]{1,15}://[A-Za-z0-9._:/@-]{4,}|host[\"']?\x20?[:=]\x20?[A-Za-z0-9.-]{4,}",
                       re.ASCII)
@@ -56,21 +60,25 @@ def linked_spans(text: str, strong: list[tuple[str, int, int]]) -> list[tuple[st
     """Weak parts that the other parts within their scope complete."""
     weak = [(kind, *m.span()) for kind, pattern in (("login", LOGIN), ("key", KEY), ("endpoint", ENDPOINT))
             for m in pattern.finditer(text)]
-    taken = sorted((a, b) for _, a, b in strong)
-    weak = [(k, a, b) for k, a, b in weak if not _meets(taken, a, b)]
+    taken = _Intervals((a, b) for _, a, b in strong)
+    weak = [(k, a, b) for k, a, b in weak if not taken.meet(a, b)]
     places: dict[str, list[tuple[int, int]]] = {}
     for kind, a, b in strong + weak:
         places.setdefault(ROLES[kind], []).append((a, b))
-    for parts in places.values():
-        parts.sort()
-    return [(k, a, b) for k, a, b in weak
-            if all(_meets(places.get(role, []), a - SCOPE, b + SCOPE) for role in NEEDS[k])]
+    joined = {role: _Intervals(places.get(role, [])) for role in ROLES.values()}
+    return [(k, a, b) for k, a, b in weak if all(joined[role].meet(a - SCOPE, b + SCOPE) for role in NEEDS[k])]
 
 
-def _meets(intervals: list[tuple[int, int]], start: int, end: int) -> bool:
-    """Whether any of the sorted intervals overlaps start..end (each kind's own do not overlap)."""
-    i = bisect_left(intervals, (end,))
-    return any(b > start for _, b in intervals[max(0, i - len(KINDS)):i])
+class _Intervals:
+    """Intervals in order, with the greatest end so far, to tell whether any overlaps another."""
+
+    def __init__(self, intervals: Iterable[tuple[int, int]]):
+        ordered = sorted(intervals)
+        self.starts, self.ends = [a for a, _ in ordered], list(accumulate((b for _, b in ordered), max))
+
+    def meet(self, start: int, end: int) -> bool:
+        i = bisect_left(self.starts, end)
+        return i > 0 and self.ends[i - 1] > start
 
 
 def find_spans(text: str) -> list[tuple[str, int, int]]:

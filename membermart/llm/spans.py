@@ -50,6 +50,25 @@ def span_column(text: Column, likely: Callable[[bytes, np.ndarray], Iterable[int
     return spans(text)
 
 
+def replace_spans(text: str, spans: Iterable[tuple[str, int, int]]) -> str:
+    """A text with each span replaced by its kind in brackets; overlapping spans become one."""
+    at, pieces = 0, []
+    for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if start >= at:
+            pieces += [text[at:start], f"[{kind}]"]
+        at = max(at, end)
+    return "".join([*pieces, text[at:]])
+
+
+def without_spans(text: Column, spans: Column) -> Column:
+    """A text column with the spans of a column of spans replaced; null stays null."""
+    @arrow_udf("string")
+    def replace(texts: pa.Array, found: pa.Array) -> pa.Array:
+        return pa.array([replace_spans(t, [tuple(s.values()) for s in each]) if t and each else t
+                         for t, each in zip(texts.to_pylist(), found.to_pylist())], pa.string())
+    return replace(text, spans)
+
+
 def masked(text: Column, likely: Callable[[bytes, np.ndarray], Iterable[int]],
            find: Callable[[str], list[tuple[str, int, int]]]) -> Column:
     """The text with each span replaced by its kind in brackets; overlapping spans become one.
@@ -61,13 +80,9 @@ def masked(text: Column, likely: Callable[[bytes, np.ndarray], Iterable[int]],
         changed, places = [], []
         for first, _, data, offsets in text_slices(texts):
             for d in sorted(likely(data, offsets)):
-                doc, at, pieces = data[offsets[d]:offsets[d + 1]].decode(), 0, []
-                for kind, start, end in sorted(find(doc), key=lambda s: (s[1], -s[2])):
-                    if start >= at:
-                        pieces += [doc[at:start], f"[{kind}]"]
-                    at = max(at, end)
-                if pieces:
-                    changed.append("".join([*pieces, doc[at:]]))
+                doc = data[offsets[d]:offsets[d + 1]].decode()
+                if spans := find(doc):
+                    changed.append(replace_spans(doc, spans))
                     places.append(first + d)
         chosen = np.zeros(len(texts), dtype=bool)
         chosen[places] = True

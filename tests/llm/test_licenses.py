@@ -1,6 +1,7 @@
 """Licence notices: exact copies found by plain search, changed copies, and places."""
 
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -39,3 +40,20 @@ def test_equals_plain_search(spark):
     exact = {(r.doc_id, name) for name, text in licenses.TEMPLATES.items()
              for r in docs.where(F.contains("text", F.lit(text))).select("doc_id").collect()}
     assert exact and exact <= found
+
+
+def test_standard_notices_and_tags(spark):
+    gpl = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
+           "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.")
+    texts = {gpl: ["gpl-3.0-notice"], gpl.replace("program", "library").replace("General", "Lesser General").replace("3", "2.1"): ["lgpl-2.1-notice"],
+             "# SPDX-License-Identifier: MIT\n": ["tag:MIT"], "SPDX-License-Identifier: LGPL-3.0-only": ["tag:LGPL-3.0-only"],
+             "SPDX-License-Identifier: XYZ": []}
+    rows = licenses.find_licenses(spark.createDataFrame([(t, t) for t in texts], "doc_id string, text string")).collect()
+    assert {t: [r.license for r in rows if r.doc_id == t] for t in texts} == texts
+
+
+def test_a_text_full_of_notices_is_no_slower_for_each(spark):
+    text = "é Released under the MIT License.\n" * 100_000
+    start = time.time()
+    rows = licenses.find_licenses(spark.createDataFrame([(1, text)], "doc_id int, text string")).orderBy("start").collect()
+    assert len(rows) == 100_000 and text[rows[-1].start:rows[-1].end] == "Released under the MIT License" and time.time() - start < 90

@@ -72,3 +72,15 @@ def test_documents_round_trip(spark):
             at += n
         assert at <= 1024
     assert packing.packed_sequences(spark, docs.limit(0)).collect() == []
+
+
+@pytest.mark.skipif(not TOKENIZERS, reason="needs the vocabulary files")
+def test_long_white_space_is_encoded():
+    from tokenizers import Tokenizer
+    ranks = os.path.join(TOKENIZERS, packing.RANKS_FILE)
+    text = "a" + " " * 1_500_000 + "b<|endoftext|>c"
+    wanted = Tokenizer.from_file(os.path.splitext(ranks)[0] + ".json").encode(text, add_special_tokens=False).ids
+    assert packing.token_ids(ranks, text).tolist() == wanted
+    encoding = packing.load_encoding(ranks)
+    plain = packing.token_ids(ranks, text, special=False).tolist()
+    assert encoding.eot_token not in plain and encoding.decode(plain) == text
