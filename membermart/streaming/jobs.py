@@ -110,8 +110,8 @@ def stream_quarantine_lines(spark: SparkSession, folders: StreamFolders) -> Data
         .parquet(folders.output("rejected_lines"))
 
 
-def _foreach_batch(df: DataFrame, folders: StreamFolders, name: str, fn) -> None:
-    query = df.writeStream.foreachBatch(fn).option("checkpointLocation", folders.checkpoint(name)) \
+def foreach_batch(df: DataFrame, folders: StreamFolders, name: str, fn, mode: str = "append") -> None:
+    query = df.writeStream.outputMode(mode).foreachBatch(fn).option("checkpointLocation", folders.checkpoint(name)) \
         .trigger(availableNow=True).start()
     _run(query)
 
@@ -143,7 +143,7 @@ def stream_daily_revenue(spark: SparkSession, folders: StreamFolders) -> DataFra
                         replace="partitions")
         good.unpersist()
 
-    _foreach_batch(landed(spark, folders, PAYMENT_FEED_SCHEMA), folders, "daily_revenue", merge)
+    foreach_batch(landed(spark, folders, PAYMENT_FEED_SCHEMA), folders, "daily_revenue", merge)
     schema = T.StructType([
         T.StructField("website", T.StringType()), T.StructField("payments", T.LongType()),
         T.StructField("payers", T.LongType()), T.StructField("revenue", T.DecimalType(20, 4)),
@@ -163,7 +163,7 @@ def stream_member_current(spark: SparkSession, folders: StreamFolders, wh: Wareh
         good, _ = loads.load_member(batch)
         upsert_member_current(spark, wh, good)
 
-    _foreach_batch(landed(spark, folders, MEMBER_FEED_SCHEMA), folders, "member_current", merge)
+    foreach_batch(landed(spark, folders, MEMBER_FEED_SCHEMA), folders, "member_current", merge)
     return wh.read(spark, "member_current").select(*schemas.MEMBER_COLUMNS)
 
 
@@ -188,5 +188,5 @@ def stream_history_merge(spark: SparkSession, folders: StreamFolders, wh: Wareho
             H.merge_days(spark, wh, rows, wh.read(spark, "vip_level"), days)
         good.unpersist()
 
-    _foreach_batch(landed(spark, folders, PAYMENT_FEED_SCHEMA), folders, "history_merge", merge)
+    foreach_batch(landed(spark, folders, PAYMENT_FEED_SCHEMA), folders, "history_merge", merge)
     return wh.read(spark, "history")
