@@ -32,6 +32,11 @@ def _is_valid():
     return MF.parse_date("start_date").isNotNull() & MF.parse_date("end_date").isNotNull()
 
 
+def valid_sets(params: DataFrame) -> DataFrame:
+    """The sets whose dates both can be read."""
+    return params.where(_is_valid())
+
+
 def matching_days(params: DataFrame) -> DataFrame:
     """param_id, sites and tiers of each valid set, once for every day of its range."""
     start, end = MF.parse_date("start_date"), MF.parse_date("end_date")

@@ -13,6 +13,8 @@ from membermart.functions import OPEN_END
 from membermart.operators.graph import connected_components
 from membermart.operators.transforms import latest_per_key, latest_row_per_key
 from membermart.plans import loads
+from membermart.plans.quality import is_filled
+from membermart.plans.reports import member_payment_totals
 from membermart.sources import feeds
 from membermart.sources.storage import rewrite_table
 from membermart.sources.warehouse import Warehouse
@@ -128,3 +130,26 @@ def identity_clusters(member_rows: DataFrame) -> DataFrame:
 
 def identity_clusters_job(spark: SparkSession, src: str) -> DataFrame:
     return identity_clusters(feeds.member_feed(spark, src))
+
+
+def person_profiles(clusters: DataFrame, members: DataFrame, totals: DataFrame) -> DataFrame:
+    """One profile for each likely person: their memberships on all websites and what they paid.
+
+    Name, phone and email are each the latest that is filled in. Totals join on exactly the
+    person's memberships.
+    """
+    rows = members.join(clusters.select("uid", "cluster_id"), "uid")
+    latest = [F.max(F.when(is_filled(c), F.struct("time", c)))[c].alias(c) for c in ("fullname", "phone", "email")]
+    about = rows.groupBy("cluster_id").agg(F.sort_array(F.collect_set("uid")).alias("uids"),
+                                           F.sort_array(F.collect_set("website")).alias("websites"), *latest)
+    paid = rows.select("cluster_id", *KEYS).distinct().join(totals, KEYS, "left").groupBy("cluster_id").agg(
+        F.count("*").alias("memberships"), F.coalesce(F.sum("payments"), F.lit(0)).alias("payments"),
+        F.sum("revenue").cast("decimal(20,4)").alias("revenue"))
+    return about.join(paid, "cluster_id").select("cluster_id", "uids", "websites", "memberships", "fullname", "phone", "email",
+                                                 "payments", "revenue")
+
+
+def person_profiles_job(spark: SparkSession, src: str) -> DataFrame:
+    """Profiles of all likely persons among the loaded members."""
+    return person_profiles(identity_clusters_job(spark, src), loads.loaded(spark, src, "member"),
+                           member_payment_totals(loads.loaded(spark, src, "payment")))

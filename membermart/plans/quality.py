@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from membermart import functions as MF
@@ -54,18 +54,19 @@ def feed_quality_report_job(spark: SparkSession, src: str) -> DataFrame:
 UNFILLED = {"phone": "*****", "fullname": "XX", "birthday": "0000-00-00"}
 
 
+def is_filled(c: str) -> Column:
+    """Whether a profile field holds more than blank text or what stands for it once masked."""
+    some = F.col(c).rlike(r"(?U)\S")
+    return some & (F.col(c) != UNFILLED[c]) if c in UNFILLED else some
+
+
 def profile_completeness(members: DataFrame) -> DataFrame:
     """Per website and profile field: member rows, rows with the field filled in, and their share.
 
     Null, empty and blank text is not filled in, nor is what stands for it in masked fields.
     """
     fields = [c for c in schemas.MEMBER_COLUMNS if c not in ("uid", "password", "time", "website")]
-
-    def filled(c: str):
-        some = F.col(c).rlike(r"(?U)\S")
-        return F.count(F.when(some & (F.col(c) != UNFILLED[c]) if c in UNFILLED else some, 1))
-
-    per = members.groupBy("website").agg(F.count("*").alias("member_rows"), *[filled(c).alias(c) for c in fields])
+    per = members.groupBy("website").agg(F.count("*").alias("member_rows"), *[F.count_if(is_filled(c)).alias(c) for c in fields])
     return per.unpivot(["website", "member_rows"], fields, "field", "filled_rows").select(
         "website", "field", "member_rows", "filled_rows", (F.col("filled_rows") / F.col("member_rows")).alias("share"))
 
