@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from membermart.llm.tables import read_table, scan_texts
-from membermart.llm.words import SLICE_BYTES, mix, split_words, text_slices
+from membermart.llm.words import mix, split_words, text_slices
 from membermart.session import written
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -38,6 +38,8 @@ SENT, SHOWN = bytes.maketrans(b"\0 ", b"\t\0"), str.maketrans("\t\0", "\0 ")
 BITS = 1 << 26
 ROWS_A_TASK = 1 << 19
 ROWS_HELD = 1 << 19
+# Text that is looked at together; what is kept for each word takes many times as much memory.
+RUN_BYTES = 1 << 20
 NO_LANGUAGE = "und"
 
 
@@ -85,7 +87,7 @@ def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
             return {"hash": pa.array(found.view(np.int64)), "n": pa.array(n, pa.int64())}
         return one
 
-    counts = scan_texts(texts, scan, "hash long, n long", "lang").groupBy("hash").agg(F.sum("n").alias("n"))
+    counts = scan_texts(texts, scan, "hash long, n long", "lang", size=RUN_BYTES).groupBy("hash").agg(F.sum("n").alias("n"))
     # The place of an unsigned hash: BITS divides 2^64, so the sign makes no difference.
     place = F.pmod("hash", F.lit(BITS)) + 1
     rows = (counts.where(F.col("n") >= least).groupBy(F.bitmap_bucket_number(place).alias("bucket"))
@@ -110,7 +112,7 @@ def suffixes(texts: DataFrame, longest: int, least: int) -> DataFrame:
             return table.append_column("block", pa.repeat(block, table.num_rows)).to_batches(max_chunksize=1 << 16)
 
         for batch in batches:
-            for a, b, text, offsets in text_slices(batch.column(1), SLICE_BYTES // 2):
+            for a, b, text, offsets in text_slices(batch.column(1), RUN_BYTES):
                 langs = batch.column(0).slice(a, b - a)
                 held.append(Suffixes(langs, text, offsets).counted(langs, frequent.value, longest))
                 if sum(t.num_rows for t in held) > ROWS_HELD:

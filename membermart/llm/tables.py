@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from membermart.llm.words import text_slices
+from membermart.llm.words import SLICE_BYTES, text_slices
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,17 +18,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def scan_texts(docs: DataFrame, scan: Callable[[], Callable], schema: str,
-               id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+               id_col: str = "doc_id", text_col: str = "text", size: int = SLICE_BYTES) -> DataFrame:
     """Run a vectorised scan over every text.
 
     ``scan()`` is called once in each task and returns a function of (ids, text bytes,
-    offsets) that returns a dict of columns. It gets runs of a few MB of text, so memory
+    offsets) that returns a dict of columns. It gets runs of about ``size`` bytes of text, so memory
     stays bounded whatever the size of a partition. Null texts are empty.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one, arrow_schema = scan(), None
         for batch in batches:
-            for a, b, text, offsets in text_slices(batch.column(1)):
+            for a, b, text, offsets in text_slices(batch.column(1), size):
                 out = one(batch.column(0).slice(a, b - a), text, offsets)
                 table = pa.RecordBatch.from_pydict(out, schema=arrow_schema)
                 arrow_schema = table.schema
