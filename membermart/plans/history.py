@@ -157,10 +157,13 @@ def merge_days(spark: SparkSession, wh: Warehouse, payments: DataFrame, tiers: D
         replace_partitions(spark, close_versions(kept.unionByName(fresh), KEYS), path, wh.schema("history"), parts, touched)
 
 
-def import_history(spark: SparkSession, source_dir: str, wh: Warehouse) -> DataFrame:
-    """Store the history left by the old job as the warehouse's typed history table."""
-    raw = feeds.pay_history(spark, source_dir)
-    return store_history(spark, wh, read_history(raw))
+def import_history(spark: SparkSession, source_dir: str, wh: Warehouse, closed: bool = False) -> DataFrame:
+    """Store the history left by the old job as the warehouse's typed history table.
+
+    ``merge_days`` needs it ``closed``: it ends versions only in the buckets that a day touches.
+    """
+    rows = read_history(feeds.pay_history(spark, source_dir))
+    return store_history(spark, wh, close_versions(rows, KEYS) if closed else rows)
 
 
 def _loaded_facts(spark: SparkSession, source_dir: str, wh: Warehouse, write: bool = False):
@@ -184,7 +187,7 @@ def history_append_job(spark: SparkSession, source_dir: str, day: str = "2026061
 def scd2_merge_job(spark: SparkSession, source_dir: str, day: str = "20260615") -> DataFrame:
     """Merge ``day`` into the imported history as closed, dated versions."""
     wh = Warehouse.fresh(spark, "scd2-merge")
-    import_history(spark, source_dir, wh)
+    import_history(spark, source_dir, wh, closed=True)
     merge_days(spark, wh, *_loaded_facts(spark, source_dir, wh), [day])
     return wh.read(spark, "history")
 
@@ -239,7 +242,7 @@ def scd2_replay_job(spark: SparkSession, source_dir: str, wh: Warehouse | None =
     """Rebuild the history over every loaded batch, merging and writing day by day."""
     wh = wh or Warehouse.fresh(spark, "scd2-replay")
     if not is_complete(spark, wh.path("history")):
-        import_history(spark, source_dir, wh)
+        import_history(spark, source_dir, wh, closed=True)
     payments, tiers = _loaded_facts(spark, source_dir, wh, write=True)
     return replay_days(spark, wh, payments, tiers, batch_days(payments))
 

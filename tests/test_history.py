@@ -74,7 +74,7 @@ def test_replay_order_free_and_resumable(spark, sf001):
     assert spark_rows(H.scd2_merge_days(forward, pays, tiers, days[-4:]))[1] == one_pass
     # Stop after a few days, then restart from what was written.
     wh = Warehouse.fresh(spark, "test-replay")
-    H.import_history(spark, sf001, wh)
+    H.import_history(spark, sf001, wh, closed=True)
     loads.run_load(spark, sf001, wh, "payment")
     loads.run_load(spark, sf001, wh, "vip_level")
     p, v = wh.read(spark, "payment"), wh.read(spark, "vip_level")
@@ -110,6 +110,13 @@ def test_a_merge_leaves_untouched_buckets(spark):
     assert sorted(wh.read(spark, "history").collect()) == sorted(hist.union(others).collect())
 
 
+def test_one_stored_merge_ends_versions_of_all_members(spark, sf001):
+    hist = H.read_history(spark.read.parquet(f"{sf001}/pay_history.parquet"))
+    tables = [loads.loaded(spark, sf001, t) for t in ("payment", "vip_level")]
+    expected = H.scd2_merge(hist, *tables, "20260615")
+    assert spark_rows(H.scd2_merge_job(spark, sf001))[1] == spark_rows(expected)[1]
+
+
 def test_merged_versions_never_overlap(spark, odd):
     hist = H.read_history(spark.read.parquet(f"{odd}/pay_history.parquet"))
     out = H.scd2_replay(hist, loads.loaded(spark, odd, "payment"), loads.loaded(spark, odd, "vip_level"))
