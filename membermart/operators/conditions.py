@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from membermart import functions as MF
@@ -52,20 +52,34 @@ def filter_by_conditions(params: DataFrame, payments: DataFrame) -> DataFrame:
     date lies in [start_date, end_date], its website is one of ``keywords``
     and its vip_id one of ``category_ids`` (an empty list is no constraint).
 
-    Payments are first summed per (day, website, vip_id); each set is
-    expanded to the days of its range and joined to those sums on the day,
-    so the join is an equi-join over pre-aggregated rows, never a
-    cartesian product with payment rows.
+    Payments are summed per day for each website and tier, and for any website or
+    tier. A set looks up the running totals of its websites and tiers twice: on its
+    last day, and on the day before its first. Its cost doesn't depend on its length.
     """
-    p = params.select("param_id", _is_valid().alias("valid"))
-    days = matching_days(params)
     sums = payments.groupBy("time", "website", "vip_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(MF.parse_money("paymoney")).alias("_s")) \
-        .withColumn("day", MF.load_day("time"))
-    site_ok = F.col("sites").isNull() | F.array_contains(F.col("sites"), F.col("website"))
-    tier_ok = F.col("tiers").isNull() | F.array_contains(F.col("tiers"), F.col("vip_id"))
-    matched = days.join(sums, "day").filter(site_ok & F.coalesce(tier_ok, F.lit(False)))
-    per = matched.groupBy("param_id").agg(F.sum("_n").alias("_n"), F.sum("_s").alias("_s"))
-    return p.join(per, "param_id", "left").select(
-        "param_id", "valid", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("payments"),
-        F.col("_s").cast("decimal(20,4)").alias("paymoney"))
+        F.count("*").alias("n"), F.count(MF.parse_money("paymoney")).alias("priced"),
+        F.sum(MF.parse_money("paymoney")).alias("money"))
+    anything = F.array().cast("array<string>")  # stands for any website or tier
+    days = (sums.withColumn("day", MF.load_day("time")).where("day is not null")
+            .withColumn("site", F.explode(F.array(anything, F.array("website"))))
+            .withColumn("tier", F.explode(F.array(anything, F.array("vip_id"))))
+            .groupBy("site", "tier", "day").agg(*[F.sum(c).alias(c) for c in ("n", "priced", "money")]))
+
+    def choices(name: str):
+        each = F.transform(F.array_distinct(items(name)), lambda x: F.array(x))
+        return F.explode(F.coalesce(each, F.array(anything)))
+
+    start, end = MF.parse_date("start_date"), MF.parse_date("end_date")
+    ends = F.array(F.struct(F.date_sub(start, 1).alias("day"), F.lit(-1).alias("sign")),
+                   F.struct(end.alias("day"), F.lit(1).alias("sign")))
+    lookups = (params.where(start <= end).select("param_id", choices("keywords").alias("site"), "category_ids", ends.alias("ends"))
+               .select("param_id", "site", choices("category_ids").alias("tier"), F.inline("ends")))
+
+    until = Window.partitionBy("site", "tier").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = days.unionByName(lookups, allowMissingColumns=True).select(
+        "param_id", "sign", *[F.sum(c).over(until).alias(c) for c in ("n", "priced", "money")]).where("sign is not null")
+    per = totals.groupBy("param_id").agg(*[
+        F.sum(F.when(F.col("sign") > 0, F.col(c)).otherwise(-F.col(c))).alias(c) for c in ("n", "priced", "money")])
+    return params.select("param_id", _is_valid().alias("valid")).join(per, "param_id", "left").select(
+        "param_id", "valid", F.coalesce("n", F.lit(0)).cast("bigint").alias("payments"),
+        F.when(F.col("priced") > 0, F.col("money")).cast("decimal(20,4)").alias("paymoney"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,6 +74,19 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def written_meanwhile(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like ``written``, but the new folder is removed at the end, as it holds rows that must not stay."""
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        where, store = hadoop_path(spark, path)
+        store.delete(where, True)
+
+
 def hadoop_path(spark: SparkSession, path: str):
     """A path and its file system, resolved as Spark resolves it: without a scheme, on the default one."""
     where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -25,14 +25,14 @@ def test_broken_and_keyless_lines_are_set_aside(spark):
 
 
 def test_numbers_stay_as_written(spark):
-    good, without_site = lines.payment_lines(_lines(spark, "payment", PAYMENT_LINES))
+    good, without_site = lines.payment_lines(lines.classify_lines(lines.parse_lines(_lines(spark, "payment", PAYMENT_LINES))))
     assert [tuple(r) for r in good.collect()] == [(0, "1", "1.50", None, None, "20260603", "mall")]
     assert [(r.line_id, r.paymoney) for r in without_site.collect()] == [(1, "1")]
 
 
 def test_member_lines_are_masked(spark):
     text = '{"uid": "1", "dn": "edu", "phone": "13812345678", "fullname": "Lee", "password": "made-up"}'
-    row = lines.member_lines(_lines(spark, "member", [text]))[0].collect()[0]
+    row = lines.member_lines(lines.classify_lines(lines.parse_lines(_lines(spark, "member", [text]))))[0].collect()[0]
     assert (row.phone, row.fullname, row.password, row.website, row.time) == ("138*****678", "LXX", "******", "edu", "20260603")
 
 
@@ -54,3 +54,15 @@ def test_saved_filters_combine(spark):
     paid = spark.createDataFrame(rows, schemas.text_schema(schemas.PAYMENT_COLUMNS))
     got = {tuple(r) for r in filter_by_conditions(params, paid).collect()}
     assert got == {(0, True, 2, Decimal(5)), (1, True, 2, Decimal(7)), (2, True, 0, None), (3, False, 0, None)}
+
+
+def test_long_ranges_cost_two_lookups(spark):
+    sets = [(1, '{startDate: "1100-01-01", endDate: "2900-12-31", keywords: "mall,mall, edu", categoryIds: "1,2"}'),
+            (2, '{startDate: "0001-01-01", endDate: "9999-12-31"}'), (3, '{startDate: "2026-06-02", endDate: "2026-06-02"}')]
+    params = read_params(spark.createDataFrame(sets, "param_id bigint, params string"))
+    rows = [("1", "5", None, "1", "20260602", "mall"), ("1", "-2.5", None, "2", "20260603", "edu"),
+            ("1", "7", None, None, "20260603", "mall"), ("1", "n/a", None, "3", "20260601", "kids"), ("1", "1", None, "3", "never", "kids")]
+    paid = spark.createDataFrame(rows, schemas.text_schema(schemas.PAYMENT_COLUMNS))
+    found = filter_by_conditions(params, paid)
+    assert {tuple(r) for r in found.collect()} == {(1, True, 2, Decimal("2.5")), (2, True, 4, Decimal("9.5")), (3, True, 1, Decimal(5))}
+    assert "sequence(" not in found._jdf.queryExecution().optimizedPlan().toString()
