@@ -31,19 +31,32 @@ TABLE_BITS = 20
 
 
 class WindowSearch:
-    """Shift table and buckets for windows of one length."""
+    """Shift table and buckets for windows of one length.
 
-    def __init__(self, size: int, windows: dict[bytes, set[str]]):
-        self.size, self.windows = size, windows
+    ``starts`` names the first word of each window among the benchmark's ``words``, ``owners``
+    its item. A bucket is a run of equal values in the sorted ``keys``, which has one entry for
+    each distinct window. Only arrays are kept, so the tables of a benchmark take a few times
+    the memory of its text.
+    """
+
+    def __init__(self, size: int, words: Words, starts: np.ndarray, owners: np.ndarray):
+        self.size, self.words = size, words
         self.block = min(2, size)
-        text = b" ".join(windows)
-        words = split_words(text, np.array([0, len(text)]), ALPHANUMERIC)
-        hashes = words.hashes().reshape(-1, size)
-        pairs = self._pairs(hashes[:, :size - self.block + 1], hashes[:, self.block - 1:])
         self.shift = np.full(1 << TABLE_BITS, size - self.block + 1, dtype=np.uint8)
-        for j in range(pairs.shape[1]):  # later places allow shorter jumps, and overwrite
-            self.shift[self._slot(pairs[:, j])] = pairs.shape[1] - 1 - j
-        self.ends = np.unique(mix(pairs[:, -1] ^ mix(pairs[:, 0])))
+        hashes = words.hashes()
+        pairs = self._pairs(hashes[:len(hashes) - self.block + 1], hashes[self.block - 1:])
+        for j in range(size - self.block + 1):  # later places allow shorter jumps, and overwrite
+            self.shift[self._slot(pairs[starts + j])] = size - self.block - j
+        keys = mix(pairs[starts + size - self.block] ^ mix(pairs[starts]))
+        whole = np.zeros(len(starts), dtype=np.uint64)
+        for j in range(size):
+            whole = mix(whole + hashes[starts + j])
+        order = np.lexsort((whole, keys))
+        keys, whole = keys[order], whole[order]
+        new = np.ones(len(keys), dtype=bool)
+        new[1:] = (keys[1:] != keys[:-1]) | (whole[1:] != whole[:-1])
+        self.keys, self.examples = keys[new], starts[order][new].astype(np.int32)
+        self.owners, self.cuts = owners[order].astype(np.int32), np.append(np.flatnonzero(new), len(new)).astype(np.int32)
 
     @staticmethod
     def _pairs(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -57,8 +70,8 @@ class WindowSearch:
         last = words.hashes(at)
         return self._pairs(last if self.block == 1 else words.hashes(at - 1), last)
 
-    def find(self, words: Words) -> list[tuple[int, set[str]]]:
-        """(index of the first word, items) of every window in the documents."""
+    def find(self, words: Words) -> list[tuple[int, list[int]]]:
+        """(index of the first word, places of the items) of every window in the documents."""
         total = len(words.starts)
         at = np.arange(self.block - 1, total, LANE_WORDS)
         stop = np.minimum(at + LANE_WORDS, total)
@@ -80,25 +93,34 @@ class WindowSearch:
         inside = first >= words.first[document]
         first, pairs = first[inside], pairs[inside]
         opening = self._pair_ending(words, first + self.block - 1)
-        likely = np.isin(mix(pairs ^ mix(opening)), self.ends)
+        keys = mix(pairs ^ mix(opening))
+        low, high = (np.searchsorted(self.keys, keys, side=side) for side in ("left", "right"))
         hits = []
-        for i in first[likely].tolist():
-            items = self.windows.get(words.joined(i, i + self.size))
-            if items:
-                hits.append((i, items))
+        for k in np.flatnonzero(high > low).tolist():
+            i = int(first[k])
+            here = words.joined(i, i + self.size)
+            for w in range(low[k], high[k]):
+                j = int(self.examples[w])
+                if self.words.joined(j, j + self.size) == here:
+                    hits.append((i, self.owners[self.cuts[w]:self.cuts[w + 1]].tolist()))
         return hits
 
 
-def window_searches(items: list[tuple[str, str]], window: int) -> list[WindowSearch]:
-    """One search for each window length that the items need."""
-    by_size: dict[int, dict[bytes, set[str]]] = defaultdict(lambda: defaultdict(set))
-    for item_id, text in items:
-        data = text.encode()
-        words = split_words(data, np.array([0, len(data)]), ALPHANUMERIC)
-        n = len(words.starts)
-        for i in range(max(n - window + 1, min(n, 1))):
-            by_size[min(n, window)][words.joined(i, i + min(n, window))].add(item_id)
-    return [WindowSearch(size, dict(windows)) for size, windows in sorted(by_size.items())]
+class BenchmarkSearch:
+    """Searches for all windows of benchmark items, one for each length of window."""
+
+    def __init__(self, items: list[tuple[str, str]], window: int):
+        self.names = [item_id for item_id, _ in items]
+        texts = [text.encode() for _, text in items]
+        self.words = split_words(b"".join(texts), np.cumsum([0, *map(len, texts)]), ALPHANUMERIC)
+        counts = np.diff(self.words.first)
+        owner = np.repeat(np.arange(len(items)), counts)
+        left = self.words.first[1:][owner] - np.arange(len(owner))  # words of the item from here on
+        size = np.minimum(counts, window)[owner]
+        self.searches = []
+        for n in np.unique(size).tolist():
+            starts = np.flatnonzero((size == n) & (left >= n))
+            self.searches.append(WindowSearch(n, self.words, starts, owner[starts]))
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
@@ -120,22 +142,23 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_W
         listed = sc.broadcast([tuple(r) for r in part.collect()])  # about pass_bytes of text
 
         def scan():
-            searches = window_searches(listed.value, window)
+            benchmark = BenchmarkSearch(listed.value, window)
 
             def one(ids, text, offsets):
                 words = split_words(text, offsets, ALPHANUMERIC)
                 places, found = defaultdict(set), defaultdict(set)
-                for search in searches:
-                    for first, names in search.find(words):
+                for search in benchmark.searches:
+                    for first, owners in search.find(words):
                         d = int(np.searchsorted(words.first, first, side="right")) - 1
                         at = first - int(words.first[d])
                         places[d].update(range(at, at + search.size))
-                        found[d] |= names
+                        found[d].update(owners)
                 n = range(len(ids))
                 cuts = offsets.tolist()
                 return {"n_words": pa.array(np.diff(words.first)),
                         "hit_words": pa.array([sorted(places.get(d, ())) for d in n], pa.list_(pa.int32())),
-                        "items": pa.array([sorted(found.get(d, ())) for d in n], pa.list_(pa.string())),
+                        "items": pa.array([sorted({benchmark.names[i] for i in found.get(d, ())}) for d in n],
+                                          pa.list_(pa.string())),
                         "digest": pa.array([xxhash.xxh3_64_intdigest(text[cuts[d]:cuts[d + 1]]) >> 1
                                             if passes > 1 else 0 for d in n], pa.int64())}
             return one

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
 from membermart.llm import decontamination
 
@@ -69,3 +70,14 @@ def test_empty_tables(spark):
     assert decontamination.contamination(docs.limit(0), bench).collect() == []
     row = decontamination.contamination(docs, bench.limit(0)).first()
     assert (row.n_words, row.n_hit, row.n_items, row.contaminated) == (2, 0, 0, False)
+
+
+def test_tables_take_a_few_times_the_memory_of_the_text():
+    rng = random.Random(2)
+    items = [(str(i), " ".join(f"w{rng.randrange(50_000)}" for _ in range(200))) for i in range(2000)]
+    size = sum(len(text) for _, text in items)
+    tracemalloc.start()
+    search = decontamination.BenchmarkSearch(items, 13)
+    kept, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(search.searches) == 1 and kept < 10 * size and peak < 30 * size
