@@ -32,6 +32,8 @@ FOLDED = bytes(b + 32 if 65 <= b <= 90 or 0x80 <= b < 0xA0 else b if 97 <= b <=
                for b in range(256))
 LANE = 1024
 COUNT_SHIFT = 28
+#: After so many places in vain, states are no longer put into the fullest part of a parse table.
+CROWDED = 32
 
 
 def symbols(text: bytes, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -77,21 +79,59 @@ def suffix_automaton(sample: np.ndarray) -> list[dict[int, int]]:
 
 
 @dataclass
-class LanguageModel:
-    """One parse table per language over a shared alphabet.
+class ParseTable:
+    """The transitions of a suffix automaton, those of all states overlaid in one array.
 
-    ``tables[lang][state * width + letter]`` holds the next state and, above COUNT_SHIFT,
-    how many phrases end there: none where the phrase goes on, one where a new phrase starts
-    with this letter, and one for a letter that the sample lacks, which is a phrase by itself.
+    State ``q`` has a transition by letter ``c`` if the upper half of ``slots[base[q] + c]``
+    is ``q``; the lower half is the next state. Where it has none, a phrase ends, and
+    ``fresh[c]`` holds the state after a new phrase's first letter. Values above COUNT_SHIFT count
+    phrases: a letter that the sample lacks is one by itself.
     """
 
+    base: np.ndarray
+    slots: np.ndarray
+    fresh: np.ndarray
+
+    @classmethod
+    def of(cls, steps: list[dict[int, int]], width: int) -> ParseTable:
+        """Overlay the states, those with most transitions first; single ones fill the gaps."""
+        size = (sum(map(len, steps)) + width) * 2
+        base, slots = np.zeros(len(steps), np.int32), np.full(size, -1, np.int64)
+        free, start = bytearray(b"\1") * size, width
+        by_size = sorted(range(len(steps)), key=lambda q: -len(steps[q]))
+        for q in by_size:
+            if len(row := steps[q]) < 2:
+                break
+            lead, *others = row
+            at, tries = free.index(1, start), 0
+            while any(not free[at - lead + c] for c in others):
+                at, tries = free.index(1, at + 1), tries + 1
+            if tries > CROWDED:
+                start += (at - start) // 2
+            base[q] = at - lead
+            for c, state in row.items():
+                free[at - lead + c], slots[at - lead + c] = 0, q << 32 | state
+        single = [(q, *next(iter(steps[q].items()))) for q in by_size if len(steps[q]) == 1]
+        if single:
+            q, letter, state = np.array(single).T
+            at = np.flatnonzero(np.frombuffer(free, np.uint8)[width:])[:len(q)] + width
+            base[q], slots[at] = at - letter, q << 32 | state
+        fresh = np.full(width, 1 << COUNT_SHIFT, np.int64)
+        fresh[list(steps[0])] = list(steps[0].values())
+        used = int(np.flatnonzero(slots >= 0).max(initial=0)) + width + 1
+        return cls(base, slots[:used].copy(), fresh)
+
+
+@dataclass
+class LanguageModel:
+    """One parse table per language over a shared alphabet."""
+
     letters: np.ndarray
-    width: int
-    tables: dict[str, np.ndarray]
+    tables: dict[str, ParseTable]
 
     def phrases(self, lang: str, s: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Phrases that each document needs; every LANE symbols a new phrase starts."""
-        table, width = self.tables[lang], self.width
+        table = self.tables[lang]
         counts = np.diff(first)
         lanes = -(-counts // LANE)
         doc = np.repeat(np.arange(len(counts)), lanes)
@@ -104,7 +144,9 @@ class LanguageModel:
         active = np.searchsorted(-length, -np.arange(LANE), side="left")  # lanes longer than t
         for t in range(int(length[0]) if len(length) else 0):
             n = active[t]
-            found = table[state[:n] * width + s[start[:n] + t]]
+            letter, here = s[start[:n] + t], state[:n]
+            slot = table.slots[table.base[here] + letter]
+            found = np.where(slot >> 32 == here, slot & 0xFFFFFFFF, table.fresh[letter] + ((here > 0).astype(np.int64) << COUNT_SHIFT))
             total[:n] += found >> COUNT_SHIFT
             state[:n] = found & ((1 << COUNT_SHIFT) - 1)
         return np.bincount(doc, weights=total + (state > 0), minlength=len(counts))
@@ -117,18 +159,8 @@ def build_model(samples: dict[str, bytes]) -> LanguageModel:
     seen = np.unique(np.concatenate([*parts.values(), np.zeros(0, np.uint8)]))
     letters = np.full(256, len(seen), np.int32)
     letters[seen] = np.arange(len(seen))
-    width, tables = len(seen) + 1, {}
-    for lang, sample in parts.items():
-        steps = suffix_automaton(letters[sample])
-        table = np.full((len(steps), width), -1, np.int32)
-        for state, row in enumerate(steps):
-            table[state, list(row)] = list(row.values())
-        fresh = np.where(table[0] < 0, 1 << COUNT_SHIFT, table[0])
-        ended = np.broadcast_to(fresh + (1 << COUNT_SHIFT), table.shape)
-        table = np.where(table < 0, ended, table)
-        table[0] = fresh
-        tables[lang] = table.astype(np.int32).ravel()
-    return LanguageModel(letters, width, tables)
+    tables = {lang: ParseTable.of(suffix_automaton(letters[sample]), len(seen) + 1) for lang, sample in parts.items()}
+    return LanguageModel(letters, tables)
 
 
 def sample_texts(docs: DataFrame) -> dict[str, bytes]:

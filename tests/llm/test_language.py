@@ -44,6 +44,15 @@ def test_long_texts_restart_each_lane():
     assert model.phrases("aa", s, first)[0] == -(-len(text) // language.LANE)
 
 
+def test_tables_stay_small_for_large_alphabets():
+    """A hundred languages must fit into a worker."""
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyzéüñçßøåäöêèàùîôûë", k=rng.randint(2, 9))) for _ in range(3000)]
+    model = language.build_model({"aa": " ".join(rng.choices(words, k=12_000)).encode()})
+    table = model.tables["aa"]
+    assert table.base.nbytes + table.slots.nbytes + table.fresh.nbytes < 2_000_000
+
+
 def test_odd_texts(spark):
     docs = spark.createDataFrame(
         [(1, "the cat and the dog", "en"), (2, None, "en"), (3, "", None), (4, " 12 !", "de"), (5, "Ж", None),
