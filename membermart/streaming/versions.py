@@ -1,89 +1,47 @@
-"""Each member's last two payment versions, kept up to date in state while payments stream in."""
+"""Each member's last two payment versions, kept up to date while payments stream in."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from membermart import functions as MF
-from membermart.functions import OPEN_END
+from membermart.operators.versions import close_versions, last_two_versions
 from membermart.plans import history as H
 from membermart.plans import loads
 from membermart.sources.storage import read_table, write_table
 from membermart.streaming.jobs import PAYMENT_FEED_SCHEMA, StreamFolders, foreach_batch, landed
 
 KEYS = ["uid", "website"]
-DAY = "start_time date, paymoney decimal(38,4), vip_level string"
-VERSIONS = f"uid string, website string, versions array<struct<{DAY.replace(' ', ':').replace(',:', ',')}>>"
+DAYS = "uid string, website string, start_time date, paymoney decimal(38,4), vip_level string, batch string"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _added(old: tuple | None, money: Decimal | None, level: str | None) -> tuple:
-    """A day's money and greatest tier after one more payment; null counts for nothing."""
-    if old is None:
-        return money, level
-    both = [m for m in (old[0], money) if m is not None]
-    return (sum(both) if both else None), max((v for v in (old[1], level) if v is not None), default=None)
-
-
-def day_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Payments added up by member and day within each batch, so that few rows of a frequent payer travel."""
-    for batch in batches:
-        sums: dict[tuple, tuple] = {}
-        for *key, money, level in batch[[*KEYS, "start_time", "paymoney", "vip_level"]].itertuples(index=False, name=None):
-            sums[tuple(key)] = _added(sums.get(tuple(key)), money, level)
-        yield pd.DataFrame([(*k, *v) for k, v in sums.items()], columns=[*KEYS, "start_time", "paymoney", "vip_level"], dtype=object)
-
-
-class LastTwoVersions(StatefulProcessor):
-    """Keeps a member's days and gives the greatest two whenever one of them may have changed."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.days = handle.getMapState("days", "start_time date", "paymoney decimal(38,4), vip_level string")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        for batch in rows:
-            for day, money, level in batch[["start_time", "paymoney", "vip_level"]].itertuples(index=False, name=None):
-                old = self.days.getValue((day,)) if self.days.containsKey((day,)) else None
-                self.days.updateValue((day,), _added(old, money, level))
-        last = sorted((d[0] for d in self.days.keys()), reverse=True)[:2]
-        versions = [{"start_time": d, **dict(zip(("paymoney", "vip_level"), self.days.getValue((d,))))} for d in last]
-        yield pd.DataFrame({"uid": [key[0]], "website": [key[1]], "versions": [versions]})
-
-    def close(self) -> None:
-        pass
-
-
 def stream_last_two_versions(spark: SparkSession, folders: StreamFolders, tiers: DataFrame) -> DataFrame:
     """For every member with two paying days or more: the latest version (rank 1) and the one before.
 
-    A late payment counts towards its own day, whatever days have been seen since. State and
-    progress are kept in the checkpoint, so a restart goes on where the last run stopped.
+    The money and tier of each member's day are kept in the stream's state, and every batch
+    stores the days that it changed. So a late payment counts towards its own day, whatever days
+    have been seen since, and a restart goes on where the last run stopped.
     """
     good, _ = loads.load_payment(landed(spark, folders, PAYMENT_FEED_SCHEMA))
-    rows = good.join(H.reduce_tiers(tiers).select("vip_id", "website", "vip_level"), ["vip_id", "website"]).select(
-        *KEYS, MF.load_day("time").alias("start_time"), MF.parse_money("paymoney", *H.HISTORY_MONEY).cast("decimal(38,4)").alias("paymoney"), "vip_level")
-    summed = rows.mapInPandas(day_sums, f"uid string, website string, {DAY}")
-    latest = summed.groupBy(*KEYS).transformWithStateInPandas(LastTwoVersions(), VERSIONS, "Update", "None")
-    path, schema = folders.output("last_two_versions"), T.StructType.fromDDL(VERSIONS + ", batch string")
+    rows = good.join(H.reduce_tiers(tiers).select("vip_id", "website", "vip_level"), ["vip_id", "website"])
+    days = rows.groupBy(*KEYS, MF.load_day("time").alias("start_time")).agg(
+        F.sum(MF.parse_money("paymoney", *H.HISTORY_MONEY)).cast("decimal(38,4)").alias("paymoney"), F.max("vip_level").alias("vip_level"))
+    path, schema = folders.output("last_two_versions"), T.StructType.fromDDL(DAYS)
 
     def keep(batch: DataFrame, batch_id: int) -> None:
         write_table(batch.withColumn("batch", F.lit(f"{batch_id:012d}")), path, ("batch",), replace="partitions")
 
     before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)  # the only store for state of this kind
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)  # keeps state on disk, not in memory
     try:
-        foreach_batch(latest, folders, "last_two_versions", keep, "update")
+        foreach_batch(days, folders, "last_two_versions", keep, "update")
     finally:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
-    now = read_table(spark, path, schema, ("batch",)).groupBy(*KEYS).agg(F.max_by("versions", "batch").alias("v"))
-    each = now.where(F.size("v") == 2).select(*KEYS, F.col("v")[0]["start_time"].alias("next"), F.posexplode("v").alias("i", "version"))
-    end = F.when(F.col("i") == 0, F.lit(OPEN_END)).otherwise(F.col("next"))
-    return each.select((F.col("i") + 1).alias("rank"), "uid", "version.paymoney", "version.vip_level", "version.start_time",
-                       end.alias("end_time"), "website")
+    newest = Window.partitionBy(*KEYS, "start_time").orderBy(F.desc("batch"))
+    now = read_table(spark, path, schema, ("batch",)).withColumn("_n", F.row_number().over(newest)).where("_n = 1")
+    versions = close_versions(now.select(*KEYS, "start_time", "paymoney", "vip_level", F.lit(MF.OPEN_END).alias("end_time")), KEYS)
+    return last_two_versions(versions, KEYS, ["start_time"]).select(
+        "rank", "uid", "paymoney", "vip_level", "start_time", "end_time", "website")
