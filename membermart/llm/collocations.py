@@ -36,8 +36,9 @@ _BREAK_BYTES = bytes(1 if b in BREAKS else 0 for b in range(256))
 # in a word becomes a tab, which no word has.
 SENT, SHOWN = bytes.maketrans(b"\0 ", b"\t\0"), str.maketrans("\t\0", "\0 ")
 BITS = 1 << 26
-ROWS_A_TASK = 1 << 19
-ROWS_HELD = 1 << 19
+# What a task keeps of these takes several hundred bytes a row.
+ROWS_A_TASK = 1 << 18
+ROWS_HELD = 1 << 18
 # Text that is looked at together; what is kept for each word takes many times as much memory.
 RUN_BYTES = 1 << 20
 NO_LANGUAGE = "und"
