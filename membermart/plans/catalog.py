@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from membermart.plans.batch import build_warehouse
+from membermart.plans.history import fold_days
 from membermart.sources.storage import EMPTY_VALUE, current_path, stored_schema
 from membermart.sources.warehouse import Warehouse
 
@@ -35,6 +36,8 @@ def register_table(spark: SparkSession, wh: Warehouse, table: str, name: str) ->
     A name that already belongs to a real table is an error. Declarations of older versions
     are dropped; their files stay.
     """
+    if table == "history":
+        fold_days(spark, wh)  # the name reads the table's own files only
     path, schema, parts = current_path(spark, wh.path(table)), wh.schema(table), wh.partitioning(table)
     files = f"{name}_{hashlib.sha256(path.encode()).hexdigest()[:12]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.partition('.')[0]}")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from membermart.plans.batch import build_warehouse, wide_work_tables
 from membermart.plans.loads import FACT_FILES
 from membermart.sources.storage import erase_rows
+from membermart.sources.waiting import day_folders
 from membermart.sources.warehouse import Warehouse
 
 # Tables that hold a member id; the current-member table is only there where its job runs.
@@ -30,7 +31,8 @@ def erase_member(spark: SparkSession, wh: Warehouse, uid: str) -> DataFrame:
             erase_rows(spark, wh.quarantine_path(table), schema, ("time",), doomed)
         if table in REPORTED:
             report.append((table, found["removed"], found["n"] - found["removed"]))
-    erase_rows(spark, wh.quarantine_path("history"), wh.schema("history"), (), doomed)
+    for folder in (wh.quarantine_path("history"), *day_folders(spark, wh.path("history"))):
+        erase_rows(spark, folder, wh.schema("history"), (), doomed)
     for folder, schema, parts in wide_work_tables(wh):
         erase_rows(spark, folder, schema, parts, doomed)
     return spark.createDataFrame(report, "table_name string, removed_rows long, remaining_rows long")

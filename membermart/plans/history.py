@@ -5,7 +5,9 @@ uid that paid on the day and never closes older ones. ``scd2_merge`` is the
 job as intended: per (uid, website) it replaces the day's versions and ends
 every version on the next version's start, so it is safe to rerun and to
 apply days late or out of order. ``merge_days`` does the same to the stored
-table and writes only the buckets of members that a day touches.
+table and writes only the buckets of members that a day touches. Where many
+days follow each other, ``merge_day`` stores each one's versions and
+``fold_days`` then rewrites those buckets once.
 ``scd2_replay_job`` applies every daily batch in turn, and goes on after the
 last finished day when restarted.
 """
@@ -13,6 +15,7 @@ last finished day when restarted.
 from __future__ import annotations
 
 import datetime
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,14 +26,15 @@ from membermart.functions import OPEN_END
 from membermart.operators.transforms import latest_row_per_key
 from membermart.operators.versions import close_versions, last_two_versions, number_versions
 from membermart.plans import loads
-from membermart.sources import feeds
+from membermart.sources import feeds, waiting
 from membermart.session import written
 from membermart.sources.storage import (is_complete, partition_key, read_stored, read_table, replace_partitions,
                                         rewrite_table, write_table)
 from membermart.sources.warehouse import Warehouse
 
-KEYS = ["uid", "website"]
+KEYS = waiting.KEYS
 HISTORY_MONEY = (28, 4)
+DAYS_AT_ONCE = 4
 
 
 def _date_of(day: str) -> datetime.date:
@@ -131,7 +135,10 @@ def scd2_replay(history: DataFrame, payments: DataFrame, tiers: DataFrame) -> Da
 
 def write_history(spark: SparkSession, wh: Warehouse, result: DataFrame) -> DataFrame:
     """Replace the stored history with a result that may read it."""
-    return rewrite_table(spark, wh.bucketed(result), wh.path("history"), wh.schema("history"), wh.partitioning("history"))
+    merged = waiting.waiting_days(spark, wh.path("history"))
+    rows = rewrite_table(spark, wh.bucketed(result), wh.path("history"), wh.schema("history"), wh.partitioning("history"))
+    waiting.forget(spark, merged)
+    return rows
 
 
 def store_history(spark: SparkSession, wh: Warehouse, rows: DataFrame) -> DataFrame:
@@ -146,17 +153,37 @@ def merge_days(spark: SparkSession, wh: Warehouse, payments: DataFrame, tiers: D
     Only buckets with a version that starts on one of the days, before or after, are read
     whole and replaced. The files of all others stay. Merging a day again changes nothing.
     """
+    fold_days(spark, wh)
+    fresh = day_versions(payments.filter(F.col("time").isin(*days)), reduce_tiers(tiers))
+    _replace_versions(spark, wh, written(fresh, "day-versions"), days)
+
+
+def _replace_versions(spark: SparkSession, wh: Warehouse, fresh: DataFrame, days) -> None:
     path, parts = wh.path("history"), wh.partitioning("history")
-    starts, key = [_date_of(d) for d in days], partition_key(parts)
-    stored = read_stored(spark, path, wh.schema("history"), parts)
-    fresh = written(wh.bucketed(day_versions(payments.filter(F.col("time").isin(*days)), reduce_tiers(tiers))), "day-versions")
-    begun = stored.filter(F.col("start_time").isin(*starts)).select(key.alias("key"))
-    touched = [r["key"] for r in begun.union(fresh.select(key.alias("key"))).distinct().collect()]
+    stored, fresh = read_stored(spark, path, wh.schema("history"), parts), wh.bucketed(fresh)
+    places = stored.filter(waiting.starts_on(days)).select(*parts).union(fresh.select(*parts)).distinct()
+    touched = [r["key"] for r in places.select(partition_key(parts).alias("key")).collect()]
     if touched:
-        kept = stored.filter(key.isin(touched) & (F.col("start_time").isNull() | ~F.col("start_time").isin(*starts)))
+        kept = stored.filter(partition_key(parts).isin(touched) & ~waiting.starts_on(days))
         replace_partitions(spark, close_versions(kept.unionByName(fresh), KEYS), path, wh.schema("history"), parts, touched)
 
 
+def merge_day(spark: SparkSession, wh: Warehouse, payments: DataFrame, tiers: DataFrame, day: str) -> None:
+    """Merge one of many days into the stored history, writing no more than the day's versions.
+
+    ``wh.read`` gives the merged history at once; ``fold_days`` brings its files up to date.
+    """
+    waiting.add_day(day_versions(payments, reduce_tiers(tiers), day), wh.path("history"), day)
+
+
+def fold_days(spark: SparkSession, wh: Warehouse) -> None:
+    """Write the days that ``merge_day`` merged into the history's own files, all at once."""
+    days = waiting.waiting_days(spark, wh.path("history"))
+    if days:
+        _replace_versions(spark, wh, waiting.versions_of(spark, days, wh.schema("history")), days)
+        waiting.forget(spark, days)
+
+
 def import_history(spark: SparkSession, source_dir: str, wh: Warehouse, closed: bool = False) -> DataFrame:
     """Store the history left by the old job as the warehouse's typed history table.
 
@@ -231,10 +258,15 @@ def replay_days(spark: SparkSession, wh: Warehouse, payments: DataFrame, tiers:
     merged in any order, the result is that of a new replay.
     """
     marks, done = _day_marks(payments, tiers), finished_days(spark, wh, job)
-    for day in days:
-        if day in marks and marks[day] not in done:
-            merge_days(spark, wh, payments, tiers, [day])
-            mark_finished(spark, wh, job, marks[day])
+
+    def merge(day: str) -> None:
+        merge_day(spark, wh, payments, tiers, day)
+        mark_finished(spark, wh, job, marks[day])
+
+    # Days write apart from each other, so a few can be under way at once.
+    with ThreadPoolExecutor(max_workers=DAYS_AT_ONCE) as pool:
+        list(pool.map(merge, [d for d in days if d in marks and marks[d] not in done]))
+    fold_days(spark, wh)
     return wh.read(spark, "history")
 
 

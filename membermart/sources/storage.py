@@ -178,7 +178,7 @@ def _apply(spark: SparkSession, folder: str, schema: T.StructType, partition_by,
     """Put staged rows in the place of a table's partitions; doing it again changes nothing."""
     whole, key = stored_schema(schema, partition_by), partition_key(partition_by)
     rows = spark.read.schema(whole).parquet(change["staged"])
-    filled = {r["key"] for r in rows.select(key.alias("key")).distinct().collect()}
+    filled = {r["key"] for r in rows.select(*partition_by).distinct().select(key.alias("key")).collect()}
     emptied = sorted(set(change["partitions"]) - filled)
     if filled:
         _write(rows, folder, partition_by, change["files"], "partitions")

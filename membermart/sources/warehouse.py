@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from membermart import schemas
 from membermart.session import new_work_dir
 from membermart.sources.storage import read_table
+from membermart.sources.waiting import with_waiting
 
 # Table name -> (layer, schema, partition columns). Those outside the schema only arrange the files.
 TABLES = {
@@ -63,7 +64,8 @@ class Warehouse:
         return TABLES[table][2]
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return read_table(spark, self.path(table), self.schema(table), self.partitioning(table))
+        rows = read_table(spark, self.path(table), self.schema(table), self.partitioning(table))
+        return with_waiting(spark, rows, self.path(table)) if table == "history" else rows
 
     def bucketed(self, history: DataFrame) -> DataFrame:
         """History rows with the bucket that keeps all versions of their member and website."""

@@ -12,6 +12,7 @@ from membermart.functions import OPEN_END
 from membermart.operators.versions import close_versions, last_two_versions, number_versions
 from membermart.plans import history as H
 from membermart.plans import loads
+from membermart.sources import waiting
 from membermart.sources.warehouse import Warehouse
 
 from .conftest import spark_rows
@@ -110,6 +111,29 @@ def test_a_merge_leaves_untouched_buckets(spark):
     assert sorted(wh.read(spark, "history").collect()) == sorted(hist.union(others).collect())
 
 
+def test_merged_days_are_read_at_once_and_written_once(spark):
+    hist, pays, tiers = _case(spark)
+    pays = pays.union(pays.withColumn("time", F.lit("20190711")))
+    wh = Warehouse.fresh(spark, "test-waiting")
+    H.store_history(spark, wh, hist)
+
+    def files():
+        return {r.f for r in spark.read.parquet(wh.path("history")).select(F.input_file_name().alias("f")).distinct().collect()}
+
+    before, days = files(), ["20190711", "20190710"]
+    for i, day in enumerate(days, 1):
+        for rows in (pays.limit(0), pays):  # the last merge of a day counts
+            H.merge_day(spark, wh, rows, tiers, day)
+        assert _view(wh.read(spark, "history")) == _view(H.scd2_merge_days(hist, pays, tiers, days[:i]))
+    assert files() == before
+    expected = _view(wh.read(spark, "history"))
+    for _ in range(2):
+        H.fold_days(spark, wh)
+        assert _view(wh.read(spark, "history")) == expected
+    assert before.isdisjoint(files()) and spark.read.parquet(wh.path("history")).count() == len(expected)
+    assert not waiting.day_folders(spark, wh.path("history"))
+
+
 def test_one_stored_merge_ends_versions_of_all_members(spark, sf001):
     hist = H.read_history(spark.read.parquet(f"{sf001}/pay_history.parquet"))
     tables = [loads.loaded(spark, sf001, t) for t in ("payment", "vip_level")]
