@@ -86,7 +86,21 @@ def day_versions(payments: DataFrame, reduced_tiers: DataFrame, day: str | None
 
     With ``day`` only that batch; otherwise every batch at once.
     """
-    rows = _day_rows(payments, reduced_tiers, day)
+    return _open_versions(_day_rows(payments, reduced_tiers, day))
+
+
+def tier_sums(payments: DataFrame) -> DataFrame:
+    """Money per member, website, paying day and tier: all that ``versions_of_sums`` needs of payments."""
+    return payments.groupBy("uid", "website", "time", "vip_id").agg(
+        F.sum(MF.parse_money("paymoney", *HISTORY_MONEY)).cast("decimal(38,4)").alias("amount"))
+
+
+def versions_of_sums(sums: DataFrame, reduced_tiers: DataFrame) -> DataFrame:
+    """The versions that ``day_versions`` gives, from ``tier_sums`` of any parts of the payments."""
+    return _open_versions(sums.join(reduced_tiers.select("vip_id", "website", "vip_level"), ["vip_id", "website"]))
+
+
+def _open_versions(rows: DataFrame) -> DataFrame:
     return rows.groupBy("uid", "website", "time").agg(
         F.sum("amount").cast("decimal(38,4)").alias("paymoney"),
         F.max("vip_level").alias("vip_level"),
@@ -153,8 +167,12 @@ def merge_days(spark: SparkSession, wh: Warehouse, payments: DataFrame, tiers: D
     Only buckets with a version that starts on one of the days, before or after, are read
     whole and replaced. The files of all others stay. Merging a day again changes nothing.
     """
+    merge_versions(spark, wh, day_versions(payments.filter(F.col("time").isin(*days)), reduce_tiers(tiers)), days)
+
+
+def merge_versions(spark: SparkSession, wh: Warehouse, fresh: DataFrame, days) -> None:
+    """Put open versions that start on ``days`` in the place of those that the stored history has of these days."""
     fold_days(spark, wh)
-    fresh = day_versions(payments.filter(F.col("time").isin(*days)), reduce_tiers(tiers))
     _replace_versions(spark, wh, written(fresh, "day-versions"), days)
 
 
