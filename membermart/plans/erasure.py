@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,15 +24,18 @@ def erase_member(spark: SparkSession, wh: Warehouse, uid: str) -> DataFrame:
     The member also goes from rows set aside, older table versions and what the incremental
     wide table keeps. Partitions without the member are not written again.
     """
-    doomed, report = F.col("uid") == uid, []
-    for table in (*REPORTED, "member_current"):
+    doomed = F.col("uid") == uid
+
+    def erase(table: str) -> tuple[str, int, int]:
         rows, schema, parts = wh.read(spark, table), wh.schema(table), wh.partitioning(table)
         found = rows.agg(F.count_if(doomed).alias("removed"), F.count("*").alias("n")).first()
         erase_rows(spark, wh.path(table), schema, parts, doomed, FACT_FILES if table in FACTS else None)
         if table in FACTS:
             erase_rows(spark, wh.quarantine_path(table), schema, ("time",), doomed)
-        if table in REPORTED:
-            report.append((table, found["removed"], found["n"] - found["removed"]))
+        return table, found["removed"], found["n"] - found["removed"]
+
+    with ThreadPoolExecutor(max_workers=len(REPORTED) + 1) as pool:  # no table needs another one
+        report = [r for r in pool.map(erase, (*REPORTED, "member_current")) if r[0] in REPORTED]
     for folder in (wh.quarantine_path("history"), *day_folders(spark, wh.path("history"))):
         erase_rows(spark, folder, wh.schema("history"), (), doomed)
     for folder, schema, parts in wide_work_tables(wh):
