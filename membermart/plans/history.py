@@ -262,7 +262,8 @@ def batch_days(payments: DataFrame) -> list:
 def _day_marks(payments: DataFrame, tiers: DataFrame) -> dict[str, str]:
     """For each day a text that changes with its payments, or with any tier."""
     def mark(df: DataFrame):
-        return F.concat_ws("-", F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).alias("mark")
+        row = F.xxhash64(*df.columns)  # summed by halves, which can't overflow
+        return F.concat_ws("-", F.count("*"), F.sum(F.shiftright(row, 32)), F.sum(row.bitwiseAND(F.lit(0xFFFFFFFF)))).alias("mark")
     tier_mark = tiers.agg(mark(tiers)).first()["mark"]
     return {r["time"]: f"{r['time']}-{r['mark']}-{tier_mark}" for r in payments.groupBy("time").agg(mark(payments)).collect()}
 
